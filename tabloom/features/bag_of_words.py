@@ -30,7 +30,7 @@ class TermCounts(SavedModel):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         terms = dataset.select(self.document_id, F.explode(_TOKENISERS[self.tokeniser](F.col(self.text))).alias("term"))
         return (
-            self.vocabulary.attach(terms, "term", F.col("term"), "entry")
+            self.vocabulary.attach(terms, {"entry": ("term", F.col("term"))})
             .where(F.col("entry").isNotNull())
             .groupBy(self.document_id, "term", F.col("entry.code").alias("term_index"))
             .agg(F.count("*").alias("term_count"))

@@ -54,14 +54,19 @@ class CategoryTable(Saved):
         """The entries of one column."""
         return self.entries.where(F.col("column_name") == name).drop("column_name")
 
-    def attach(self, rows: DataFrame, name: str, value: Column, output: str) -> DataFrame:
-        """Add a struct with what is known about each row's ``value`` in column ``name``; null if nothing is."""
+    def attach(self, rows: DataFrame, lookups: Mapping[str, tuple[str, Column]]) -> DataFrame:
+        """For each ``output: (column name, value)``, add a struct of what is known about the value; null if nothing."""
         known = StructType([field for field in self.entries.schema if field.name not in _KEY])
-        if name in self.inlined or not self.size(name):
-            constant = json_literal(self.inlined.get(name, "{}"), MapType(StringType(), known))
-            return rows.withColumn(output, F.try_element_at(constant, value))
-        table = self.of_column(name).select(F.col("value").alias("_value"), F.struct(*known.names).alias(output))
-        return rows.join(broadcast_if_small(table, self.n_bytes[name]), value == F.col("_value"), "left").drop("_value")
+        constants = {}
+        for output, (name, value) in lookups.items():
+            if name in self.inlined or not self.size(name):
+                constant = json_literal(self.inlined.get(name, "{}"), MapType(StringType(), known))
+                constants[output] = F.try_element_at(constant, value)
+            else:
+                table = self.of_column(name).select("value", F.struct(*known.names)).toDF("_value", output)
+                table = broadcast_if_small(table, self.n_bytes[name])
+                rows = rows.join(table, value == F.col("_value"), "left").drop("_value")
+        return rows.withColumns(constants)
 
 
 def build_vocabulary(counts: DataFrame) -> CategoryTable:

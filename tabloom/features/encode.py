@@ -31,7 +31,7 @@ class CategoryCodes(SavedModel):
     missing_last: bool
 
     def _index(self, name: str) -> Column:
-        code, size = F.col("_entry.code"), self.vocabulary.size(name)
+        code, size = F.col(f"_entry_{name}.code"), self.vocabulary.size(name)
         if name in self.reserved_codes:
             code = F.coalesce(code, F.lit(self.reserved_codes[name]))
         elif self.missing_last:
@@ -40,19 +40,19 @@ class CategoryCodes(SavedModel):
 
     def _one_hot(self, name: str) -> Column:
         size = self.vocabulary.size(name)
-        place = F.when(F.col(name).isNull(), size).otherwise(F.col("_entry.code")).cast("int")
+        place = F.when(F.col(name).isNull(), size).otherwise(F.col(f"_entry_{name}.code")).cast("int")
         zero = F.lit(0)
         indicators = F.concat(F.array_repeat(zero, place), F.array(F.lit(1)), F.array_repeat(zero, size - place))
         return F.coalesce(indicators, F.array_repeat(zero, size + 1)).alias(f"{name}_onehot")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        for name in dict.fromkeys([*self.index, *self.count, *self.one_hot]):
-            added = [F.col("_entry.n_rows").alias(f"{name}_count")] if name in self.count else []
+        added = list(map(self._one_hot, self.one_hot))
+        for name in dict.fromkeys([*self.count, *self.index]):
+            added += [F.col(f"_entry_{name}.n_rows").alias(f"{name}_count")] if name in self.count else []
             added += [self._index(name)] if name in self.index else []
-            added += [self._one_hot(name)] if name in self.one_hot else []
-            attached = self.vocabulary.attach(dataset, name, F.col(name).cast("string"), "_entry")
-            dataset = attached.select("*", *added).drop("_entry")
-        return dataset
+        names = dict.fromkeys([*self.one_hot, *self.count, *self.index])
+        entries = {f"_entry_{name}": (name, F.col(name).cast("string")) for name in names}
+        return self.vocabulary.attach(dataset, entries).select("*", *added).drop(*entries)
 
     def indicator_names(self) -> DataFrame:
         """The name of every place in the one-hot arrays, in order: ``COLUMN_VALUE``, and ``COLUMN_nan`` last."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabloom.features.base import Learner, SavedModel
 from tabloom.features.categories import CategoryTable
-from tabloom.operators.columns import categorical_columns
+from tabloom.operators.columns import categorical_columns, quoted
 from tabloom.operators.reshape import melt
 
 MISSING_NUMBER = -3e38
@@ -21,41 +21,41 @@ MISSING_NUMBER = -3e38
 
 def _category(name: str) -> Column:
     """A value as text that is never null, so that "missing" is a category like any other."""
-    return F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("missing"))
+    return F.expr(f"coalesce('=' || string({quoted(name)}), 'missing')")
 
 
 @dataclass(eq=False)
 class TreeInputs(SavedModel):
-    """A fitted :class:`TreeInputEncoder`. It adds the :attr:`columns`, from which :meth:`vector` picks."""
+    """A fitted :class:`TreeInputEncoder`. It adds the array :attr:`columns`, from which :meth:`vector` picks."""
 
-    features: Sequence[str]
+    numeric: Sequence[str]
     categorical: Sequence[str]
     label_means: Mapping[str, float]
     category_means: CategoryTable | None
 
-    def _column(self, feature: str, label: str) -> str:
-        return f"_input_{feature}_for_{label}" if feature in self.categorical else f"_input_{feature}"
+    @property
+    def features(self) -> list[str]:
+        """The features in the order of a vector."""
+        return [*self.numeric, *self.categorical]
 
     @property
     def columns(self) -> list[str]:
-        """One column per numeric feature, and one per categorical feature and label."""
-        return list(dict.fromkeys(self._column(name, label) for name in self.features for label in self.label_means))
+        """The numbers, which all labels share, and the categories as encoded for each label."""
+        return ["_numbers", *(f"_categories_{label}" for label in self.label_means)]
 
     def vector(self, label: str) -> Column:
-        """The features of transformed rows, in order, as the model of one label takes them."""
-        return array_to_vector(F.array(*[self._column(name, label) for name in self.features]))
+        """The features of transformed rows as the model of one label takes them."""
+        return array_to_vector(F.concat("_numbers", f"_categories_{label}"))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        rows, inputs = dataset, {}
-        for name in self.features:
-            if name not in self.categorical:
-                inputs[f"_input_{name}"] = F.coalesce(F.col(name).cast("double"), F.lit(MISSING_NUMBER))
-                continue
-            rows = self.category_means.attach(rows, name, _category(name), f"_means_{name}")
-            for label, overall in self.label_means.items():
-                inputs[self._column(name, label)] = F.coalesce(F.col(f"_means_{name}")[label], F.lit(overall))
+        means = {f"_means{place}": (name, _category(name)) for place, name in enumerate(self.categorical)}
+        rows = self.category_means.attach(dataset, means) if means else dataset
+        arrays = [[f"coalesce(double({quoted(name)}), {MISSING_NUMBER})" for name in self.numeric]]
+        for label, overall in self.label_means.items():
+            arrays.append([f"coalesce({entry}.{quoted(label)}, double('{overall}'))" for entry in means])
         # Single precision hides the last-digit noise of distributed sums, which would make fits unrepeatable.
-        return rows.select(*dataset.columns, *[value.cast("float").alias(name) for name, value in inputs.items()])
+        inputs = [F.expr(f"CAST(array({', '.join(values)}) AS array<float>)") for values in arrays]
+        return rows.withColumns(dict(zip(self.columns, inputs))).drop(*means)
 
 
 @dataclass(eq=False)
@@ -74,11 +74,12 @@ class TreeInputEncoder(Learner):
         overall = dataset.agg(*map(F.avg, self.labels)).first()
         label_means = {label: mean or 0.0 for label, mean in zip(self.labels, overall)}
         categorical = [name for name in categorical_columns(dataset) if name in self.features]
+        numeric = [name for name in self.features if name not in categorical]
         if not categorical:
-            return TreeInputs(self.features, [], label_means, None)
+            return TreeInputs(numeric, [], label_means, None)
 
         categories = dataset.select(*self.labels, *[_category(name).alias(name) for name in categorical])
         means = [F.when(F.count(label) >= self.min_category_rows, F.avg(label)).alias(label) for label in self.labels]
         entries = melt(categories, self.labels, categorical, "column_name", "value").groupBy("column_name", "value")
         frequent = entries.agg(*means).dropna(how="all", subset=list(self.labels))
-        return TreeInputs(self.features, categorical, label_means, CategoryTable.of(frequent))
+        return TreeInputs(numeric, categorical, label_means, CategoryTable.of(frequent))

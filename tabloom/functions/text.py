@@ -10,7 +10,7 @@ KATAKANA = r"[\p{IsKatakana}ー]"
 LATIN = r"\p{IsLatin}"
 DIGIT = r"\p{Nd}"
 
-_SCRIPT_RUN = "|".join(f"{script}+" for script in (HAN, HIRAGANA, KATAKANA, LATIN, DIGIT))
+_SCRIPTS = (HAN, HIRAGANA, KATAKANA, LATIN, DIGIT)
 _TERM = r"[\p{L}\p{N}_]{2,}"
 
 
@@ -24,11 +24,11 @@ def word_terms(text: Column) -> Column:
     return matches(F.lower(text), _TERM)
 
 
-def script_runs(text: Column) -> Column:
+def script_runs(text: Column, min_length: int = 1) -> Column:
     """Split unspaced Japanese wherever the script changes. Punctuation and symbols are dropped."""
-    return matches(text, _SCRIPT_RUN)
+    return matches(text, "|".join(f"{script}{{{min_length},}}" for script in _SCRIPTS))
 
 
 def script_terms(text: Column) -> Column:
     """Lower-cased script runs of at least two characters."""
-    return F.transform(F.filter(script_runs(text), lambda run: F.length(run) > 1), lambda run: F.lower(run))
+    return F.transform(script_runs(text, min_length=2), lambda run: F.lower(run))

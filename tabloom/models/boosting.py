@@ -43,14 +43,14 @@ class BoostingSettings:
     min_data_in_leaf: int = 20
     bagging_fraction: float = 1.0
     feature_fraction: float = 1.0
-    max_bins: int = 128
+    max_bins: int = 32
     min_gain: float = 0.02
     seed: int = SEED
 
     def estimator(self, label: str) -> GBTClassifier | GBTRegressor:
         """The MLlib estimator with these settings, without early stopping."""
         if self.objective == "binary":
-            estimator = GBTClassifier(probabilityCol="_score", rawPredictionCol="", predictionCol="")
+            estimator = GBTClassifier(predictionCol="").setRawPredictionCol("").setProbabilityCol("_score")
         else:
             estimator = GBTRegressor(lossType=self.objective, predictionCol="_score")
         return estimator.setParams(

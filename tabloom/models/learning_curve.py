@@ -35,9 +35,11 @@ def best_step(errors: Sequence[float], patience: int) -> int:
 def _first_trees(spark: SparkSession, booster: GBTRegressionModel, n_trees: int) -> GBTRegressionModel:
     """The booster's first trees as a model of their own. MLlib offers this constructor on the JVM side only."""
     jvm, whole = spark._jvm, booster._java_obj
-    trees, weights = (jvm.java.util.Arrays.copyOf(array, n_trees) for array in (whole.trees(), whole.treeWeights()))
-    part = jvm.org.apache.spark.ml.regression.GBTRegressionModel(whole.uid(), trees, weights, whole.numFeatures())
-    return GBTRegressionModel(part).setFeaturesCol(booster.getFeaturesCol()).setPredictionCol(booster.getPredictionCol())
+    regression = jvm.org.apache.spark.ml.regression
+    trees = booster._new_java_array(list(whole.trees())[:n_trees], regression.DecisionTreeRegressionModel)
+    weights = booster._new_java_array(booster.treeWeights[:n_trees], jvm.double)
+    part = GBTRegressionModel(regression.GBTRegressionModel(booster.uid, trees, weights, booster.numFeatures))
+    return part.setFeaturesCol(booster.getFeaturesCol()).setPredictionCol(booster.getPredictionCol())
 
 
 def fit_traced(rows: DataFrame, features: Sequence[str], label: str, settings: BoostingSettings) -> TracedFit:

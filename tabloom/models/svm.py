@@ -64,6 +64,7 @@ class KernelSvm(Learner):
     cost: float = 1.0
     gamma: float | None = None
     n_waves: int = 128
+    max_iterations: int = 50
     seed: int = SEED
 
     def _fit(self, dataset: DataFrame) -> KernelSvmModel:
@@ -85,7 +86,9 @@ class KernelSvm(Learner):
         waves = self._draw_waves(self.gamma or (1 / (len(self.features) * variance) if variance > 0 else 1.0))
 
         penalty = len(self.features) / (self.cost * n_cells)
-        machine = LinearSVC(labelCol=self.label, weightCol=WEIGHT, regParam=penalty, standardization=False, tol=1e-4)
+        machine = LinearSVC(
+            labelCol=self.label, weightCol=WEIGHT, regParam=penalty, standardization=False, maxIter=self.max_iterations
+        )
         fitted = machine.fit(examples.withColumn("features", array_to_vector(_wave_values(self.features, waves))))
         weights = fitted.coefficients.toArray().tolist()
         return [wave | {"amplitude": wave["amplitude"] * weight} for wave, weight in zip(waves, weights)]

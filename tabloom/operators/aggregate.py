@@ -1,15 +1,16 @@
 """Statistics per group: for their own sake, as features of the group's rows, and lagged by a period."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabloom.functions.arrays import median_of_sorted
 from tabloom.functions.dates import shift_month
 from tabloom.functions.rowwise import all_present
-from tabloom.operators.columns import add_suffix, columns_except
-from tabloom.operators.joins import broadcast_if_small, lookup
-from tabloom.operators.quantiles import median_of_sorted, quantiles_from_counts
+from tabloom.operators.columns import add_suffix, columns_except, quoted
+from tabloom.operators.joins import broadcast_if_small, left_join, lookup
+from tabloom.operators.quantiles import quantiles_from_counts
 from tabloom.operators.reshape import aliased, melt
 from tabloom.sources.storage import stage
 
@@ -18,12 +19,15 @@ MAX_GROUP_ROWS = 100_000
 
 PERIOD_STATISTICS = ("mean", "median", "std", "min", "max")
 
-_MOMENTS: dict[str, Callable[[Column], Column]] = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+_MOMENTS = {"mean": "avg", "std": "stddev_samp", "min": "min", "max": "max"}
 
 
 def _moments(measures: Sequence[str]) -> dict[str, Column]:
-    values = {name: F.col(name).cast("double") for name in measures}
-    return {f"{name}_{stat}": moment(value) for name, value in values.items() for stat, moment in _MOMENTS.items()}
+    return {
+        f"{name}_{stat}": F.expr(f"{function}(double({quoted(name)}))")
+        for name in measures
+        for stat, function in _MOMENTS.items()
+    }
 
 
 def group_stats(rows: DataFrame, keys: Sequence[str], stats: Mapping[str, Column]) -> DataFrame:
@@ -36,8 +40,7 @@ def join_group_stats(rows: DataFrame, stats: DataFrame, keys: Sequence[str]) ->
 
     The statistics may come from other rows, so that training and test rows share them.
     """
-    joined = rows.join(broadcast_if_small(stats), list(keys), "left")
-    return joined.select(*rows.columns, *columns_except(stats, keys))
+    return left_join(rows, broadcast_if_small(stats), keys)
 
 
 def group_transform(rows: DataFrame, keys: Sequence[str], stats: Mapping[str, Column]) -> DataFrame:

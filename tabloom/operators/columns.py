@@ -16,9 +16,19 @@ MAX_DERIVED_COLUMNS = 10_000
 _CATEGORICAL = "categorical"
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier, whatever dots or symbols it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name, whatever dots or symbols it holds."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.expr(quoted(name))
+
+
+def select_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Keep the columns with exactly these names, in this order."""
+    return rows.selectExpr(*map(quoted, names))
 
 
 def columns_of_type(rows: DataFrame, *types: type[DataType]) -> list[str]:
@@ -54,9 +64,8 @@ def add_suffix(rows: DataFrame, suffix: str, *, skip: Iterable[str] = ()) -> Dat
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Treat NaN as missing. Spark would otherwise count it as a value above every number."""
-    return rows.withColumns(
-        {name: F.nanvl(named(name), F.lit(None)) for name in columns_of_type(rows, FloatType, DoubleType)}
-    )
+    cleared = {name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in columns_of_type(rows, FloatType, DoubleType)}
+    return rows.withColumns(cleared) if cleared else rows
 
 
 def mark_categorical(rows: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -114,4 +123,4 @@ class ColumnRoles:
 
     def select(self, rows: DataFrame, *, labelled: bool = True) -> DataFrame:
         """Keep the ids, the features and, if ``labelled``, the labels, each column once."""
-        return rows.select(*dict.fromkeys([*self.ids, *self.features, *(self.labels if labelled else ())]))
+        return select_columns(rows, dict.fromkeys([*self.ids, *self.features, *(self.labels if labelled else ())]))

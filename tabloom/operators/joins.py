@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabloom.functions.rowwise import all_present
-from tabloom.operators.columns import columns_except, named, text_columns
+from tabloom.operators.columns import columns_except, named, select_columns, text_columns
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -27,6 +27,11 @@ def broadcast_if_small(table: DataFrame, n_bytes: int | None = None) -> DataFram
     return F.broadcast(table) if n_bytes <= BROADCAST_BYTES else table
 
 
+def left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join that leaves the rows' own columns in their order."""
+    return select_columns(rows.join(table, list(keys), "left"), [*rows.columns, *columns_except(table, keys)])
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the table's other columns to each row, null where nothing matches, and check that the row count is kept.
 
@@ -39,7 +44,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     checked = table.where(all_present(keys)).withColumn(
         keys[0], F.when(repeated, F.raise_error(message)).otherwise(F.col(keys[0]))
     )
-    return rows.join(checked, list(keys), "left").select(*rows.columns, *columns_except(table, keys))
+    return left_join(rows, checked, keys)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

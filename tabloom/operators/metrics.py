@@ -4,6 +4,7 @@ import json
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -11,7 +12,6 @@ from pyspark.sql.types import DataType
 from tabloom.functions.literals import json_literal
 from tabloom.functions.numeric import threshold_label
 from tabloom.operators.aggregate import group_stats
-from tabloom.operators.partitioning import count_cuts_below
 from tabloom.operators.profile import per_column
 from tabloom.operators.reshape import melt
 from tabloom.operators.series import SUMMARY_SLICE_ROWS, SlicedSeries
@@ -93,15 +93,19 @@ def compare_models_approx(rows: DataFrame, label: str, scores: Sequence[str], ma
     """
     n_bins = math.ceil(1 / max_error)
     levels = json_literal(json.dumps([step / n_bins for step in range(1, n_bins)]), DataType.fromDDL("array<double>"))
+    raw = {name: f"_raw_{name}" for name in scores}
+    # Adding zero turns -0.0 into 0.0, which the binning would otherwise tell apart.
+    rows = rows.select(label, *[(F.col(name) + 0.0).alias(raw[name]) for name in scores])
     positives = rows.where(F.col(label) == 1)
-    edges = positives.agg(*[F.percentile_approx(name, levels, 10 * n_bins).alias(name) for name in scores]).first()
-    cuts = json_literal(json.dumps(edges.asDict()), DataType.fromDDL("map<string, array<double>>"))[F.col(MODEL)]
-
-    cells = melt(rows, [label], scores, MODEL, "score").where(F.col("score").isNotNull())
-    cells = count_cuts_below(cells, F.col("score"), cuts, n_bins - 1, "bin")
-    cells = cells.withColumn("on_edge", F.get(cuts, F.col("bin")).eqNullSafe(F.col("score")))
-    in_order = Window.partitionBy(MODEL).orderBy("bin", "on_edge")
-    counts = _class_counts(cells, label, [MODEL, "bin", "on_edge"])
+    edges = positives.agg(*[F.percentile_approx(raw[name], levels, 10 * n_bins).alias(name) for name in scores]).first()
+
+    def splits(name: str) -> list[float]:
+        found = edges[name] or [0.0]
+        return sorted({-math.inf, *found, *(math.nextafter(edge, math.inf) for edge in found), math.inf})
+
+    binner = Bucketizer(splitsArray=list(map(splits, scores)), inputCols=list(raw.values()), outputCols=list(scores))
+    counts = _class_counts(melt(binner.transform(rows), [label], scores, MODEL, "bin"), label, [MODEL, "bin"])
+    in_order = Window.partitionBy(MODEL).orderBy("bin")
     return _for_every_model(_area(counts.withColumn("zeros_through", F.sum("zeros").over(in_order)), [MODEL]), scores)
 
 

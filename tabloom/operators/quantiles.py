@@ -35,9 +35,3 @@ def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], levels: Mappin
 
     columns = [quantile(level).alias(name) for name, level in levels.items()]
     return ranked.groupBy(*keys, "_total").agg(*columns).drop("_total")
-
-
-def median_of_sorted(values: Column) -> Column:
-    """The median of a sorted array; null if it is empty."""
-    size = F.size(values)
-    return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2

@@ -18,7 +18,7 @@ def aliased(columns: Mapping[str, Column]) -> list[Column]:
 
 def fields(columns: Mapping[str, Column]) -> Column:
     """A struct with one field per entry of the mapping."""
-    return F.struct(*aliased(columns))
+    return F.named_struct(*[part for name, column in columns.items() for part in (F.lit(name), column)])
 
 
 def melt(rows: DataFrame, ids: Sequence[str], names: Sequence[str], label: str, value: str) -> DataFrame:

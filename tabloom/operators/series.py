@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tabloom.functions.literals import LOSSLESS_JSON, json_literal
+from tabloom.functions.numeric import flag
 from tabloom.functions.rowwise import all_present
-from tabloom.operators.partitioning import count_cuts_below, task_count
+from tabloom.operators.partitioning import task_count
 
 ROWS_PER_TASK = 8_000_000
 # Several slices per task even out the chance placement of slices on shuffle partitions.
@@ -29,7 +30,24 @@ MAX_SLICES = 50_000
 # Pre-aggregated tables are mostly tiny, and below this size slicing them costs more than it saves.
 SUMMARY_SLICE_ROWS = 50_000
 
-_SLICE = "_slice"
+_SLICE, _PLACE = "_slice", "_place"
+
+
+def _cut_array(rows: DataFrame, cuts: Sequence[str]) -> Column:
+    return json_literal(f"[{','.join(cuts)}]", ArrayType(rows.schema[_PLACE].dataType))
+
+
+def _with_slice(rows: DataFrame, cuts: Sequence[str]) -> DataFrame:
+    """Add each row's slice: the number of cuts below its place.
+
+    This is a binary search with one projection per halving, which keeps it in generated code. The closing one-element
+    explode is a barrier: a filter pushed through the projections would double in size at each of them.
+    """
+    rows = rows.withColumn(_SLICE, F.lit(0))
+    for power in reversed(range(len(cuts).bit_length())):
+        midpoint = F.get(_cut_array(rows, cuts[2**power - 1 :: 2 ** (power + 1)]), F.col(_SLICE))
+        rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + flag(midpoint < F.col(_PLACE)))
+    return rows.withColumn(_SLICE, F.explode(F.array(_SLICE)))
 
 
 @dataclass(frozen=True)
@@ -65,13 +83,12 @@ class SlicedSeries:
         if n_slices <= 1:
             return cls(rows.withColumn(_SLICE, F.lit(0)), keys, order_by, None)
 
-        place = F.struct(*keys, *order_by)
+        rows = rows.withColumn(_PLACE, F.struct(*keys, *order_by))
         step = min(SAMPLES_PER_SLICE, n_rows // n_slices)
-        sample = rows.select(place.alias("place")).sample(n_slices * step / n_rows, seed=0)
-        picked = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: index % step == step - 1)
-        text, n_cuts = sample.agg(F.to_json(picked, LOSSLESS_JSON), F.size(picked)).first()
-        cuts = json_literal(text, ArrayType(sample.schema["place"].dataType))
-        return cls(count_cuts_below(rows, place, cuts, n_cuts, _SLICE), keys, order_by, cuts)
+        sample = rows.select(_PLACE).sample(n_slices * step / n_rows, seed=0)
+        picked = F.filter(F.sort_array(F.collect_list(_PLACE)), lambda _, index: index % step == step - 1)
+        cuts = sample.agg(F.transform(picked, lambda cut: F.to_json(cut, LOSSLESS_JSON))).first()[0]
+        return cls(_with_slice(rows, cuts).drop(_PLACE), keys, order_by, _cut_array(rows, cuts))
 
     def to_frame(self) -> DataFrame:
         """The rows with all columns added so far."""
@@ -123,13 +140,12 @@ class SlicedSeries:
         return replace(self, rows=rows.drop("_local", "_carry"))
 
     def _spanning_rows(self) -> DataFrame:
-        """The rows of the series that a cut runs through: at most two series per slice."""
+        """The rows of the series that a cut runs through: those keyed like the cut at either end of their slice."""
 
-        def has_key_of(cut: Column) -> Column:
-            return reduce(and_, [F.col(key) == cut[key] for key in self.keys], F.lit(True))
+        def keyed_like(cut: Column) -> Column:
+            return reduce(and_, [F.col(key) == F.get(self.cuts[key], cut) for key in self.keys], F.lit(True))
 
-        lower, upper = F.get(self.cuts, F.col(_SLICE) - 1), F.get(self.cuts, F.col(_SLICE))
-        return self.rows.where(has_key_of(lower) | has_key_of(upper))
+        return self.rows.where(keyed_like(F.col(_SLICE) - 1) | keyed_like(F.col(_SLICE)))
 
     def _with_carry(self, local: Column, summary: Column, carry: Column) -> DataFrame:
         """Add ``_local``, a result within the slice, and ``_carry``, a window over each slice's ``_summary``."""
@@ -138,7 +154,7 @@ class SlicedSeries:
             return rows.withColumn("_carry", F.lit(None))
         group = [_SLICE, *self.keys]
         summaries = self._spanning_rows().groupBy(*group).agg(summary.alias("_summary"))
-        # At most two rows per slice, so MAX_SLICES bounds the broadcast.
+        # Only the series at the ends of each slice have a row, so MAX_SLICES bounds the broadcast.
         carries = F.broadcast(summaries.select(*group, carry.alias("_carry")))
         return rows.join(carries, group, "left").select(*rows.columns, "_carry")
 
@@ -155,13 +171,13 @@ class SlicedSeries:
     def _lent_rows(self, reach: int) -> DataFrame:
         """Copies of each slice's last rows, filed under every later slice that begins within ``reach`` of them."""
         from_end = Window.partitionBy(_SLICE, *self.keys).orderBy(*map(F.desc, self.order_by))
-        tails = self._spanning_rows().withColumn("_place", F.row_number().over(from_end))
+        tails = self._spanning_rows().withColumn("_from_end", F.row_number().over(from_end))
         ahead = Window.partitionBy(*self.keys).orderBy(*self.order_by).rowsBetween(1, reach)
         return (
-            tails.where(F.col("_place") <= reach)
+            tails.where(F.col("_from_end") <= reach)
             .withColumn("_borrowers", F.array_remove(F.collect_set(_SLICE).over(ahead), F.col(_SLICE)))
             .withColumn(_SLICE, F.explode("_borrowers"))
-            .drop("_place", "_borrowers")
+            .drop("_from_end", "_borrowers")
         )
 
 

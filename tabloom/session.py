@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs a later stage another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods, and wide feature tables would generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression makes wide tables slow to declare.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

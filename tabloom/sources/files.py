@@ -35,7 +35,10 @@ def literal_path(path: str) -> str:
 
 
 def scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a file, or a folder of files, exactly as stored. Without a schema the types are inferred."""
+    """Read a file, or a folder of files, exactly as stored.
+
+    Without a schema the types are inferred, which Spark cannot do for a CSV path that holds brackets or braces.
+    """
     name = file_format(path)
     reader = spark.read.format(name).options(**READ_OPTIONS[name])
     reader = reader.option("inferSchema", True) if schema is None else reader.schema(schema)

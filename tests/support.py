@@ -85,3 +85,14 @@ def pairwise_auc(labels: pd.Series, scores: pd.Series) -> float:
     """ROC AUC by its definition: the share of (positive, negative) pairs in the right order, ties counting half."""
     gaps = scores[labels == 1].to_numpy()[:, None] - scores[labels == 0].to_numpy()
     return (gaps > 0).mean() + (gaps == 0).mean() / 2
+
+
+def frame_rows(frame: pd.DataFrame) -> list[tuple]:
+    """The rows of a pandas table, with None for missing values."""
+    return [tuple(None if pd.isna(value) else value for value in row) for row in frame.itertuples(index=False)]
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
