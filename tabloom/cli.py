@@ -19,6 +19,8 @@ _OPTIONS = {
     "live": {"action": "store_true", "help": "the input table is a folder that keeps receiving files"},
     "day": {"type": datetime.date.fromisoformat, "help": "the as-of day to replay, as yyyy-mm-dd"},
     "horizon": {"help": "the month to forecast, as yyyy-mm"},
+    "infer": {"action": "store_true", "help": "infer the column types instead of using the known schema"},
+    "narrow": {"action": "store_true", "help": "shrink integer columns to the smallest type that holds them"},
     "n_trials": {"type": int, "help": "the number of settings to try"},
     "dictionary": {"help": "a CSV or Parquet table with one column, word"},
 }

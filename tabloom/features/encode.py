@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tabloom.features.base import Learner, SavedModel
 from tabloom.features.categories import CategoryTable, build_vocabulary
 from tabloom.functions.numeric import flag
-from tabloom.operators.columns import collect_bounded, require_distinct_names
+from tabloom.operators.columns import collect_bounded, distinct_names
 from tabloom.operators.profile import value_counts
 from tabloom.sources.tables import small_table
 
@@ -66,9 +66,9 @@ class CategoryCodes(SavedModel):
     def indicator_columns(self, encoded: DataFrame) -> DataFrame:
         """Spread the one-hot arrays of transformed rows over columns named by :meth:`indicator_names`."""
         places = collect_bounded(self.indicator_names(), "indicators")
-        require_distinct_names([*encoded.columns, *(place.indicator for place in places)])
-        indicators = {indicator: F.col(f"{name}_onehot")[code].cast("tinyint") for name, code, indicator in places}
-        return encoded.withColumns(indicators).drop(*[f"{name}_onehot" for name in self.one_hot])
+        names = distinct_names([place.indicator for place in places], encoded.columns)
+        indicators = [F.col(f"{place.column_name}_onehot")[place.code].cast("tinyint") for place in places]
+        return encoded.withColumns(dict(zip(names, indicators))).drop(*[f"{name}_onehot" for name in self.one_hot])
 
 
 @dataclass(eq=False)

@@ -16,7 +16,8 @@ from tabloom.features.categories import CategoryTable
 from tabloom.operators.columns import categorical_columns, quoted
 from tabloom.operators.reshape import melt
 
-MISSING_NUMBER = -3e38
+# Close to the greatest 32-bit float.
+EXTREME = 3e38
 
 
 def _category(name: str) -> Column:
@@ -50,7 +51,8 @@ class TreeInputs(SavedModel):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         means = {f"_means{place}": (name, _category(name)) for place, name in enumerate(self.categorical)}
         rows = self.category_means.attach(dataset, means) if means else dataset
-        arrays = [[f"coalesce(double({quoted(name)}), {MISSING_NUMBER})" for name in self.numeric]]
+        # greatest() skips a null, so this one clamp both fills gaps and keeps huge numbers finite.
+        arrays = [[f"least(greatest(double({quoted(name)}), {-EXTREME}), {EXTREME})" for name in self.numeric]]
         for label, overall in self.label_means.items():
             arrays.append([f"coalesce({entry}.{quoted(label)}, double('{overall}'))" for entry in means])
         # Single precision hides the last-digit noise of distributed sums, which would make fits unrepeatable.

@@ -7,7 +7,7 @@ from typing import Literal, Self
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.concurrency import side_by_side
@@ -28,8 +28,9 @@ MIN_TASK_ROWS, MAX_TASK_ROWS = 50_000, 1_000_000
 class BoostingSettings:
     """How trees are grown.
 
-    Trees grow level by level, to the greatest depth that keeps within ``num_leaves``. Growth stops at the first tree
-    that lowers the validation loss by less than the share ``min_gain * learning_rate``.
+    Trees grow level by level, to the greatest depth that keeps within ``num_leaves``. Growth stops once the last
+    ``patience`` trees have lowered the validation loss by less than the share ``min_gain * learning_rate`` each.
+    A patience of 1 is MLlib's own rule and the cheapest; more rides out flat steps, as heavily tied labels cause.
 
     Under the ``absolute`` objective a tree moves a prediction by at most the learning rate, which on skewed labels
     would take thousands of trees. It is therefore fitted to ``asinh(label)``. A rising transform leaves the median,
@@ -44,6 +45,7 @@ class BoostingSettings:
     bagging_fraction: float = 1.0
     feature_fraction: float = 1.0
     max_bins: int = 32
+    patience: int = 1
     min_gain: float = 0.02
     seed: int = SEED
 
@@ -96,12 +98,48 @@ class TreeData:
 
     def grow(self, label: str, settings: BoostingSettings) -> Booster:
         """Add trees until the loss on the validation rows stalls; without such rows, until the training loss does."""
+        if settings.patience > 1:
+            booster, errors = self.grow_past_best(label, settings)
+            return first_trees(booster, errors.index(min(errors)) + 1)
         examples = self.examples(label)
         if not self.n_valid[label]:
             examples = examples.union(examples.withColumn(ROLE, F.lit(VALID)))
         estimator = settings.estimator(label).setValidationIndicatorCol("_held_out")
         return estimator.fit(examples.withColumn("_held_out", is_valid()))
 
+    def grow_past_best(self, label: str, settings: BoostingSettings) -> tuple[Booster, list[float]]:
+        """All trees grown until the patience ran out, and the validation error after each.
+
+        MLlib cannot continue a fit, so one that ends while still gaining is repeated with twice the trees.
+        """
+        train = self.examples(label).where(is_train())
+        valid = self.examples(label).where(is_valid()) if self.n_valid[label] else train
+        least_gain = settings.patience * settings.min_gain * settings.learning_rate
+        n_trees = 4 * settings.patience
+        while True:
+            booster = settings.estimator(label).setMaxIter(min(n_trees, settings.max_trees)).fit(train)
+            errors = errors_by_tree(booster, valid)
+            if n_trees >= settings.max_trees or min(errors) >= (1 - least_gain) * min(errors[: -settings.patience]):
+                return booster, errors
+            n_trees *= 2
+
+
+def errors_by_tree(booster: Booster, examples: DataFrame) -> list[float]:
+    """A classifier's log loss, or a regressor's mean absolute error, after each of its trees. One pass finds all."""
+    if isinstance(booster, GBTClassificationModel):
+        return list(booster.evaluateEachIteration(examples))
+    return list(booster.evaluateEachIteration(examples, "absolute"))
+
+
+def first_trees(booster: Booster, n_trees: int) -> Booster:
+    """The booster's first trees as a model of their own. MLlib offers this constructor on the JVM side only."""
+    jvm, whole = SparkSession.active()._jvm, booster._java_obj
+    tree_class = getattr(jvm, "org.apache.spark.ml.regression.DecisionTreeRegressionModel")
+    trees = booster._new_java_array(list(whole.trees())[:n_trees], tree_class)
+    weights = booster._new_java_array(booster.treeWeights[:n_trees], jvm.double)
+    part = getattr(jvm, whole.getClass().getName())(booster.uid, trees, weights, booster.numFeatures)
+    return booster._copyValues(type(booster)(part))
+
 
 def score_examples(booster: Booster, examples: DataFrame, output: str) -> DataFrame:
     """Replace the feature vectors by the prediction: a probability of 1, or a value on the label's own scale."""

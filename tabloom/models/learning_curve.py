@@ -1,17 +1,15 @@
-"""A squared-error regressor that keeps the number of trees with the least validation mean absolute error."""
+"""A squared-error regressor, traced tree by tree and cut where its validation mean absolute error is least."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tabloom.models.boosting import BoostedTreesModel, BoostingSettings, TreeData
-from tabloom.operators.splits import is_train, is_valid
+from tabloom.models.boosting import BoostedTreesModel, BoostingSettings, TreeData, errors_by_tree, first_trees
+from tabloom.operators.splits import is_train
 from tabloom.sources.tables import small_table
 
-PATIENCE = 100
+_CURVE = "n_trees int, train_mae double, valid_mae double, is_best boolean"
 
 
 class TracedFit(NamedTuple):
@@ -21,46 +19,16 @@ class TracedFit(NamedTuple):
     curve: DataFrame
 
 
-def best_step(errors: Sequence[float], patience: int) -> int:
-    """The earliest index of the least error, looking no further than ``patience`` steps past the best so far."""
-    best = 0
-    for step, error in enumerate(errors):
-        if step - best > patience:
-            break
-        if error < errors[best]:
-            best = step
-    return best
-
-
-def _first_trees(spark: SparkSession, booster: GBTRegressionModel, n_trees: int) -> GBTRegressionModel:
-    """The booster's first trees as a model of their own. MLlib offers this constructor on the JVM side only."""
-    jvm, whole = spark._jvm, booster._java_obj
-    regression = jvm.org.apache.spark.ml.regression
-    trees = booster._new_java_array(list(whole.trees())[:n_trees], regression.DecisionTreeRegressionModel)
-    weights = booster._new_java_array(booster.treeWeights[:n_trees], jvm.double)
-    part = GBTRegressionModel(regression.GBTRegressionModel(booster.uid, trees, weights, booster.numFeatures))
-    return part.setFeaturesCol(booster.getFeaturesCol()).setPredictionCol(booster.getPredictionCol())
-
-
 def fit_traced(rows: DataFrame, features: Sequence[str], label: str, settings: BoostingSettings) -> TracedFit:
     """Grow trees on the ``train`` rows, measure both parts after every tree, and keep the best number of trees."""
     if settings.objective != "squared":
         raise ValueError("A learning curve needs the squared objective")
-    spark = rows.sparkSession
     data = TreeData.of(rows, features, [label], settings.seed)
-    if not data.n_train[label]:
-        raise ValueError(f"No training row has a value of {label}")
-    train = data.examples(label).where(is_train())
-    valid = data.examples(label).where(is_valid()) if data.n_valid[label] else train
-
-    booster = data.grow(label, settings)
-    if booster.getNumTrees == 1:
-        # MLlib discards the tree that brought no gain, and one point is no curve.
-        booster = replace(settings, max_trees=2).estimator(label).fit(train)
-    train_errors, valid_errors = (booster.evaluateEachIteration(part, "absolute") for part in (train, valid))
-
-    best = best_step(valid_errors, PATIENCE)
-    points = [(step + 1, *errors, step == best) for step, errors in enumerate(zip(train_errors, valid_errors))]
-    schema = "n_trees int, train_mae double, valid_mae double, is_best boolean"
-    model = BoostedTreesModel([label], data.inputs, {label: _first_trees(spark, booster, best + 1)})
-    return TracedFit(model, small_table(spark, points[: best + 1 + PATIENCE], schema))
+    boosters, points = {}, []
+    if data.n_train[label]:
+        booster, valid_errors = data.grow_past_best(label, settings)
+        train_errors = errors_by_tree(booster, data.examples(label).where(is_train()))
+        best = valid_errors.index(min(valid_errors)) + 1
+        boosters[label] = first_trees(booster, best)
+        points = [(n, *errors, n == best) for n, errors in enumerate(zip(train_errors, valid_errors), start=1)]
+    return TracedFit(BoostedTreesModel([label], data.inputs, boosters), small_table(rows.sparkSession, points, _CURVE))

@@ -15,7 +15,7 @@ from tabloom.operators.reshape import aliased, melt
 from tabloom.sources.storage import stage
 
 # The largest group whose values one task sorts in memory to find a median.
-MAX_GROUP_ROWS = 100_000
+MAX_GROUP_ROWS = 20_000
 
 PERIOD_STATISTICS = ("mean", "median", "std", "min", "max")
 

@@ -1,9 +1,9 @@
 """Choosing, naming and stacking columns."""
 
-from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain, count
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row
@@ -97,11 +97,14 @@ def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_DERIVED_COLUMNS
     return found
 
 
-def require_distinct_names(names: Iterable[str]) -> None:
-    """Refuse column names that Spark, which ignores case, could not tell apart."""
-    clashes = sorted(name for name, count in Counter(name.lower() for name in names).items() if count > 1)
-    if clashes:
-        raise ValueError(f"Column names clash when case is ignored: {clashes}")
+def distinct_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """Number any name that Spark, which ignores case, could not tell from a taken or an earlier one: ``_2``, ``_3``."""
+    seen, names = {name.lower() for name in taken}, []
+    for name in wanted:
+        candidates = chain([name], (f"{name}_{number}" for number in count(2)))
+        names.append(next(candidate for candidate in candidates if candidate.lower() not in seen))
+        seen.add(names[-1].lower())
+    return names
 
 
 @dataclass(frozen=True)

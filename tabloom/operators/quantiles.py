@@ -21,8 +21,7 @@ def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], levels: Mappin
     """
     counts = counts.where(F.col("value").isNotNull()).select(*keys, "value", "n_rows")
     series = SlicedSeries.of(counts, ["value"], keys, min_slice_rows=SUMMARY_SLICE_ROWS)
-    totals = counts.groupBy(*keys).agg(F.sum("n_rows").alias("_total"))
-    ranked = series.running_sum(F.col("n_rows"), "_through").to_frame().join(totals, list(keys))
+    ranked = series.running_sum(F.col("n_rows"), "_through").total(F.col("n_rows"), "_total").to_frame()
 
     def value_at(rank: Column) -> Column:
         covers = (F.col("_through") - F.col("n_rows") <= rank) & (rank < F.col("_through"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.rowwise import all_present
-from tabloom.operators.columns import collect_bounded, named, require_distinct_names
+from tabloom.operators.columns import collect_bounded, distinct_names, named
 from tabloom.operators.joins import lookup
 
 
@@ -41,11 +41,11 @@ def crosstab_counts(
     """
     pairs = rows.where(all_present([down, across]))
     if columns is None:
-        columns = {f"{across}_{value}": value for value in _distinct_values(pairs, across)}
+        values = _distinct_values(pairs, across)
+        columns = dict(zip(distinct_names([f"{across}_{value}" for value in values], [down]), values))
     cells = {name: F.count_if(F.col(across) == value) for name, value in columns.items()}
     if other:
         cells[other] = F.count_if(~F.col(across).isin(*columns.values()))
-    require_distinct_names([down, *cells])
     return pairs.groupBy(down).agg(*aliased(cells)) if cells else pairs.select(down).distinct()
 
 

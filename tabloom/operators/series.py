@@ -116,6 +116,12 @@ class SlicedSeries:
         rows = self._with_carry(F.sum(value).over(so_far), F.sum(value), F.sum("_summary").over(earlier_slices))
         return self._add(rows, {output: F.when(value.isNotNull(), F.col("_local") + F.zeroifnull("_carry"))})
 
+    def total(self, value: Column, output: str) -> Self:
+        """Add the sum over the row's whole series, or 0 if that has no value."""
+        in_slice = F.sum(value).over(Window.partitionBy(_SLICE, *self.keys))
+        rows = self._with_carry(in_slice, F.sum(value), F.sum("_summary").over(Window.partitionBy(*self.keys)))
+        return self._add(rows, {output: F.coalesce("_carry", "_local", F.lit(0))})
+
     def row_number(self, output: str) -> Self:
         """Add each row's place in its series, from 1."""
         return self.running_sum(F.lit(1), output)

@@ -33,7 +33,9 @@ def mine_dictionary(rows: DataFrame, text: str, *, min_count: int = 2) -> DataFr
     A content word is a run of kanji with the kana after it, less the built-in words at its end.
     """
     built_in = FUNCTION_WORDS + EVERYDAY_WORDS
-    stem = f"({HAN}++{HIRAGANA}{{0,6}}?)(?:{'|'.join(built_in)}){{0,6}}?(?!{HIRAGANA})|{HAN}++"
+    any_built_in = f"(?:{'|'.join(built_in)})"
+    # Only the middle alternative captures; the others skip a built-in word and a run whose ending is not understood.
+    stem = f"{any_built_in}|({HAN}++{HIRAGANA}{{0,6}}?){any_built_in}{{0,6}}?(?!{HIRAGANA})|{HAN}++"
     found = rows.select(F.explode(F.regexp_extract_all(text, F.lit(stem), 1)).alias("word"))
     counts = found.where(F.length("word").between(1, MAX_MINED_LENGTH)).groupBy("word").count()
     mined = counts.where((F.col("count") >= min_count) & ~F.col("word").isin(built_in)).select("word")

@@ -15,21 +15,26 @@ from tabloom.sources.schemas import TABLE_SCHEMAS
 from tabloom.sources.tables import read_table, small_table
 
 
-def load_applications(spark: SparkSession, train_path: str, test_path: str, *, narrow: bool = False) -> DataFrame:
+def load_applications(
+    spark: SparkSession, train_path: str, test_path: str, *, infer: bool = False, narrow: bool = False
+) -> DataFrame:
     """Load two application files, each CSV or Parquet by its extension, and append them by column name."""
-    return stack_datasets(
-        train=load_table(spark, train_path, TABLE_SCHEMAS["application_train"], narrow=narrow),
-        test=load_table(spark, test_path, TABLE_SCHEMAS["application_test"], narrow=narrow),
-    )
+
+    def load(path: str, table: str) -> DataFrame:
+        return load_table(spark, path, None if infer else TABLE_SCHEMAS[table], infer=infer, narrow=narrow)
+
+    return stack_datasets(train=load(train_path, "application_train"), test=load(test_path, "application_test"))
 
 
 @job
-def application_file_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Hand the training applications over as CSV and the test ones as Parquet, and return both as a recipient loads them."""
+def application_file_load(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, infer: bool = False, narrow: bool = False
+) -> DataFrame:
+    """Export the training applications as CSV and the test ones as Parquet, and load both as a recipient would."""
     output = OutputFolder(spark, output_dir)
-    train_path = output.csv("application_train", read_table(spark, input_dir, "application_train"))
-    output.table("application_test.parquet", read_table(spark, input_dir, "application_test"))
-    return load_applications(spark, train_path, output.path("application_test.parquet"))
+    train_path = output.csv("export_train", read_table(spark, input_dir, "application_train"))
+    output.table("export_test.parquet", read_table(spark, input_dir, "application_test"))
+    return load_applications(spark, train_path, output.path("export_test.parquet"), infer=infer, narrow=narrow)
 
 
 @job

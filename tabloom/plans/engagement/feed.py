@@ -1,6 +1,5 @@
 """The raw feed: one row per delivery, whose cells hold engagement and roster records as JSON."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +13,14 @@ from tabloom.operators.partitioning import spread
 from tabloom.operators.profile import correlation_matrix
 from tabloom.plans import job
 from tabloom.sources.files import load_table
-from tabloom.sources.json_cells import audit_counts, field_inventory, inspect_cells, rejected_content, unnest_json
+from tabloom.sources.json_cells import (
+    audit_counts,
+    field_inventory,
+    infer_record_type,
+    inspect_cells,
+    rejected_content,
+    unnest_json,
+)
 from tabloom.sources.outputs import OutputFolder
 from tabloom.sources.storage import stage
 from tabloom.sources.tables import read_table
@@ -135,6 +141,13 @@ def feed_field_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
     return union_by_name(field_inventory(feed, column.name, spans=["feed_date"]) for column in (ENGAGEMENT, ROSTERS))
 
 
+@job
+def engagement_all_fields(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Unnest the engagement cells with every field that any of them holds, and with bad keys too, to explore them."""
+    feed = read_recent_feed(spark, input_dir)
+    return unnest_json(feed, ENGAGEMENT.name, infer_record_type(feed, ENGAGEMENT.name), keep=["feed_date"])
+
+
 @job
 def feed_shard_and_snapshot(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the feed into small CSV files, ``shards.csv``, and keep their recent days as a Parquet ``snapshot``."""

@@ -169,7 +169,7 @@ _CATEGORIES = """player_id day_of_week birth_city birth_state_province birth_cou
     primary_position_name team_id status_code status""".split()
 _RANGES = ", ".join(f"min(coalesce({c}, 0)) AS min_{c}, max(coalesce({c}, 0)) AS max_{c}" for c in _NUMBERS)
 _VOCABULARIES = ", ".join(
-    f"list_sort(list_distinct(list(DISTINCT {c}::VARCHAR) || ['unknown'])) AS known_{c}" for c in _CATEGORIES
+    f"list_sort(list_distinct(list_append(list(DISTINCT {c}::VARCHAR), 'unknown'))) AS known_{c}" for c in _CATEGORIES
 )
 _SCALED = ", ".join(
     f"CASE WHEN min_{c} = max_{c} THEN 0 ELSE (coalesce({c}, 0) - min_{c}) / (max_{c} - min_{c}) END AS {c}"

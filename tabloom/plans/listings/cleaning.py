@@ -46,7 +46,9 @@ def listing_empty_columns(spark: SparkSession, input_dir: str, output_dir: str |
     """Count each column's missing values, and write ``pruned_listings`` without the columns that hold none."""
     listings = read_table(spark, input_dir, "listings")
     counts = stage(null_counts(listings))
-    OutputFolder(spark, output_dir).table("pruned_listings", drop_empty_columns(listings, counts))
+    pruned = drop_empty_columns(listings, counts)
+    # Parquet cannot store a table that has no column left.
+    OutputFolder(spark, output_dir).table("pruned_listings", pruned if pruned.columns else listings.select(ID))
     return counts.withColumn("is_dropped", F.col("n_missing") == F.col("n_rows"))
 
 

@@ -14,7 +14,7 @@ from tabloom.sources.outputs import OutputFolder
 from tabloom.sources.storage import stage
 from tabloom.sources.tables import read_table
 
-SETTINGS = BoostingSettings("squared", learning_rate=0.1, num_leaves=32, max_trees=1000)
+SETTINGS = BoostingSettings("squared", learning_rate=0.1, num_leaves=32, max_trees=1000, patience=15)
 
 
 def _fit(spark: SparkSession, input_dir: str) -> tuple[DataFrame, TracedFit]:
@@ -31,10 +31,10 @@ def random_holdout(spark: SparkSession, input_dir: str) -> DataFrame:
 
 @job
 def listing_price_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit the price model and predict every labelled sale. Writes ``model`` and its errors, ``score.json``."""
+    """Fit the price model and predict every labelled sale. Writes ``model`` and ``errors.csv``."""
     output = OutputFolder(spark, output_dir)
     rows, (model, curve) = _fit(spark, input_dir)
-    output.json("score", curve.where("is_best").drop("is_best").first().asDict())
+    output.csv("errors", curve.where("is_best").drop("is_best"))
     predicted = output.model("model", model).transform(rows)
     return predicted.select(ID, ROLE, LABEL, F.col(prediction_of(LABEL)).alias("pred"))
 

@@ -9,6 +9,7 @@ from tabloom.operators.words import mine_dictionary, split_words
 from tabloom.plans import job
 from tabloom.sources.files import load_table
 from tabloom.sources.outputs import OutputFolder
+from tabloom.sources.storage import stage
 from tabloom.sources.tables import read_table
 
 ID = "reading_id"
@@ -32,7 +33,7 @@ def remark_dictionary_words(
     """Split each remark into dictionary words, separated by blanks.
 
     ``dictionary`` is the path of a table with one column, ``word``. Without it, a dictionary is mined from the
-    remarks themselves and written to ``dictionary.parquet``, where it can be reviewed and extended.
+    remarks themselves and written to ``dictionary.parquet``, where it can be inspected and extended.
     """
     readings = read_table(spark, input_dir, "weather_log")
     if dictionary:
@@ -48,3 +49,13 @@ def remark_bag_of_words(spark: SparkSession, input_dir: str, output_dir: str | N
     readings = read_table(spark, input_dir, "weather_log")
     fitted = BagOfWords(ID, "remark", tokeniser="scripts").fit(readings)
     return OutputFolder(spark, output_dir).model("remark_terms", fitted).transform(readings)
+
+
+@job
+def remark_word_counts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, dictionary: str | None = None
+) -> DataFrame:
+    """Count each remark's dictionary words of two or more characters. The vocabulary is kept as ``remark_words``."""
+    output = OutputFolder(spark, output_dir)
+    spaced = stage(remark_dictionary_words(spark, input_dir, output.root, dictionary=dictionary))
+    return output.model("remark_words", BagOfWords(ID, "segmented").fit(spaced)).transform(spaced)

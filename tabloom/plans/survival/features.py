@@ -119,6 +119,14 @@ def one_hot_port_and_sex(spark: SparkSession, input_dir: str, output_dir: str |
     return _only_added(codes.transform(passengers), passengers)
 
 
+@job
+def passenger_indicator_columns(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One-hot encode port and sex as one named 0/1 column per value, for tools that cannot read arrays."""
+    passengers = read_passengers(spark, input_dir).select(ID, *ONE_HOT_COLUMNS)
+    codes = CategoryEncoder(one_hot=ONE_HOT_COLUMNS).fit(passengers)
+    return codes.indicator_columns(codes.transform(passengers)).drop(*ONE_HOT_COLUMNS)
+
+
 @job
 def count_and_label_encode(spark: SparkSession, input_dir: str) -> DataFrame:
     """Replace port and cabin by their frequencies and by sorted codes, in which missing comes last."""
@@ -166,10 +174,7 @@ def passenger_feature_table(spark: SparkSession, input_dir: str) -> DataFrame:
     passengers = read_passengers(spark, input_dir)
     encoder = CategoryEncoder(index=CODED_COLUMNS, count=CODED_COLUMNS, one_hot=ONE_HOT_COLUMNS, missing_last=True)
     rows = add_row_features(Pipeline(stages=[*FILLS, *FARE_SCALINGS]).fit(passengers).transform(passengers))
-    encodings = [f"{name}_onehot" for name in ONE_HOT_COLUMNS]
-    encodings += [f"{name}_{kind}" for name in CODED_COLUMNS for kind in ("count", "index")]
-    rows = encoder.fit(passengers).transform(rows).select(*rows.columns, *encodings)
-    rows = add_sex_group_features(rows)
+    rows = add_sex_group_features(encoder.fit(passengers).transform(rows))
     rows = join_group_stats(rows, stage(crosstab_rates(passengers, *SEX_AND_PORT)), SEX_AND_PORT)
     return _only_added(rows, passengers, LABEL)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scratch_roots: dict[str, str] = {}
+_scratch_roots: dict[tuple[str, str | None], str] = {}
 _scratch_lock = threading.Lock()
 
 
@@ -80,16 +80,17 @@ def shared_folder(spark: SparkSession) -> str:
 def _scratch_root(spark: SparkSession) -> str:
     """A folder of this application's own inside the shared one. It is removed when the application ends."""
     context = spark.sparkContext
+    owner = context.applicationId, spark.conf.get(CHECKPOINT_SETTING, None)
     with _scratch_lock:
-        if context.applicationId not in _scratch_roots:
+        if owner not in _scratch_roots:
             root = f"{shared_folder(spark)}/tabloom-{uuid.uuid4().hex}"
             file_system, location = _locate(spark, root)
             file_system.mkdirs(location)
             file_system.deleteOnExit(location)
             if context.getCheckpointDir() is None:
                 context.setCheckpointDir(root)
-            _scratch_roots[context.applicationId] = root
-        return _scratch_roots[context.applicationId]
+            _scratch_roots[owner] = root
+        return _scratch_roots[owner]
 
 
 def scratch_dir(spark: SparkSession) -> str:

@@ -9,7 +9,7 @@ from tabloom.features.base import SavedModel
 from tabloom.features.encode import CategoryEncoder, category_count
 from tabloom.features.impute import Fill, MeanImputer, ModeImputer
 from tabloom.features.scale import MaxScaler, MinMaxScaler, StandardScaler
-from tabloom.features.tree_inputs import MISSING_NUMBER, TreeInputEncoder
+from tabloom.features.tree_inputs import EXTREME, TreeInputEncoder
 from tabloom.operators import joins
 from tabloom.sources.storage import write_json
 from tests.support import assert_rows, final_plan
@@ -95,7 +95,7 @@ def test_rare_and_unseen_categories_do_not_reveal_a_label(table):
     new = inputs.transform(table([("a", 7, None), (None, None, None), ("rare", 1, None), ("new", 1, None)], schema))
     vectors = [vector.toArray().tolist() for (vector,) in new.select(inputs.vector("y")).collect()]
     assert inputs.features == ["size", "city"]
-    assert vectors == [[7, 2], [pytest.approx(MISSING_NUMBER), 0.5], [1, 4], [1, 4]]
+    assert vectors == [[7, 2], [pytest.approx(-EXTREME), 0.5], [1, 4], [1, 4]]
 
 
 def test_saving_and_loading_are_cautious(spark, tmp_path):

@@ -6,8 +6,8 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tabloom.models.boosting import BoostedTrees, BoostingSettings
-from tabloom.models.learning_curve import best_step, fit_traced
+from tabloom.models.boosting import BoostedTrees, BoostingSettings, first_trees
+from tabloom.models.learning_curve import fit_traced
 from tabloom.models.tuning import Range, Trial, best_trial, draw_settings
 from tests.support import assert_rows
 
@@ -35,9 +35,11 @@ def model(rows):
     return BoostedTrees(FEATURES, ["y", "never"], SHALLOW).fit(rows)
 
 
-def test_absolute_error_follows_the_median_not_the_outliers(rows, model):
-    error = F.max(F.abs(F.col("y_pred") / F.col("typical") - 1))
-    assert model.transform(rows.where("fold_role = 'valid'")).agg(error).first()[0] < 0.4
+def test_absolute_error_follows_the_median_not_the_outliers(rows):
+    scored = BoostedTrees(FEATURES, ["y"], BoostingSettings("absolute", patience=5)).fit(rows).transform(rows)
+    error = F.abs(F.col("y_pred") / F.col("typical") - 1)
+    mean_error, worst_error = scored.where("fold_role = 'valid'").agg(F.avg(error), F.max(error)).first()
+    assert mean_error < 0.05 and worst_error < 0.4
 
 
 def test_importances_are_shares_of_the_features_used(model):
@@ -70,15 +72,19 @@ def test_growth_also_ends_without_validation_rows(rows):
     assert learner.fit(rows.where("fold_role = 'train'")).boosters["typical"].getNumTrees < 5
 
 
-def test_a_curve_has_two_points_even_if_the_first_tree_is_best(rows):
+def test_a_curve_runs_past_its_best_tree(rows):
     model, curve = fit_traced(rows, FEATURES, "typical", BoostingSettings("squared"))
-    assert_rows(curve, [(1, 0.0, 0.0, True), (2, 0.0, 0.0, False)])
+    assert_rows(curve, [(n_trees, 0.0, 0.0, n_trees == 1) for n_trees in range(1, 5)])
     assert model.boosters["typical"].getNumTrees == 1
 
 
-def test_a_gain_beyond_the_patience_is_not_seen():
-    assert best_step([3, 2, 2, 4, 1], patience=2) == 1
-    assert best_step([3, 2, 2, 4, 1], patience=3) == 4
+def test_a_cut_classifier_equals_one_that_was_grown_shorter(rows, output):
+    rows = rows.withColumn("high", (F.col("y") > 15).cast("int"))
+    settings = replace(SHALLOW, objective="binary", patience=2)
+    short, long = (BoostedTrees(FEATURES, ["high"], replace(settings, max_trees=n)).fit(rows) for n in (2, 4))
+    assert long.boosters["high"].getNumTrees == 4
+    cut = output.model("cut", replace(long, boosters={"high": first_trees(long.boosters["high"], 2)}))
+    assert_rows(cut.transform(rows), short.transform(rows).collect())
 
 
 def test_trials_are_repeatable_distinct_and_in_range():

@@ -21,6 +21,7 @@ OPERATIONS = {
     "lag_beyond_a_slice": (lambda series: series.lag({"result": "value"}, 7), lambda values: values.shift(7)),
     "rolling_mean": (lambda series: series.rolling_mean("value", 3, "result"), lambda values: values.rolling(3).mean()),
     "running_sum": (lambda series: series.running_sum(F.col("value"), "result"), lambda values: values.cumsum()),
+    "total": (lambda series: series.total(F.col("value"), "result"), lambda values: values.map(lambda _: values.sum())),
     "backfill": (lambda series: series.backfill("value", "result"), lambda values: values.bfill()),
 }
 

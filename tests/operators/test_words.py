@@ -3,7 +3,8 @@
 import pytest
 
 from tabloom.operators.words import EVERYDAY_WORDS, FUNCTION_WORDS, mine_dictionary, split_words
-from tabloom.plans.series.remarks import remark_dictionary_words, remark_segments
+from tabloom.plans.series.remarks import remark_dictionary_words, remark_segments, remark_word_counts
+from tests.support import assert_rows, write_input
 
 
 @pytest.fixture
@@ -40,3 +41,10 @@ def test_remarks_lose_no_letter(spark, awkward_tables):
         return sorted((row.reading_id, row.segmented and row.segmented.replace(" ", "")) for row in rows)
 
     assert letters(remark_dictionary_words) == letters(remark_segments)
+
+
+def test_words_of_a_supplied_dictionary_are_counted(spark, tmp_path):
+    folder = write_input(tmp_path, "weather_log", [{"reading_id": 1, "remark": "天気予報と明日の天気"}, {"reading_id": 2}])
+    (tmp_path / "words.csv").write_text("word\n天気\n予報\n明日\n", encoding="utf-8")
+    counts = remark_word_counts(spark, folder, dictionary=str(tmp_path / "words.csv"))
+    assert_rows(counts, [(1, "予報", 0, 1), (1, "天気", 1, 2), (1, "明日", 2, 1)])

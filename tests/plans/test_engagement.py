@@ -54,3 +54,11 @@ def test_the_rejects_are_what_the_audit_counts(spark, awkward_tables, output):
 def test_sharding_again_into_the_same_folder_changes_nothing(spark, tiny_tables, output):
     feed.feed_shard_and_snapshot(spark, tiny_tables, output.root)
     assert_matches_sql(feed.feed_shard_and_snapshot(spark, tiny_tables, output.root), sql.FEED_SNAPSHOT, tiny_tables)
+
+
+def test_unnesting_all_fields_keeps_new_ones_and_bad_keys(spark, tmp_path):
+    cells = ['[{"playerId":1,"target1":2}]', '[{"target1":0.5,"revised":true}]']
+    rows = [{"feed_date": 20210101, "next_day_player_engagement": cell} for cell in cells]
+    records = feed.engagement_all_fields(spark, write_input(tmp_path, "daily_feed", rows))
+    assert records.columns == ["feed_date", "playerId", "revised", "target1"]
+    assert_rows(records, [(20210101, 1, None, 2.0), (20210101, None, True, 0.5)])

@@ -1,8 +1,5 @@
 """The price model and the stacked ensemble end to end."""
 
-import json
-from pathlib import Path
-
 import numpy as np
 import pytest
 
@@ -26,7 +23,7 @@ def test_the_price_model_beats_the_median_and_stops_at_its_best_tree(spark, smal
     train, valid = (part for _, part in rows.groupby("fold_role"))
     error = (valid.price_log - valid.pred).abs().mean()
     assert np.isfinite(rows.pred).all() and error <= 0.75 * (valid.price_log - train.price_log.median()).abs().mean()
-    assert json.loads(Path(output.path("score.json")).read_text())["valid_mae"] == pytest.approx(error)
+    assert read_export(output.path("errors.csv")).valid_mae.tolist() == [pytest.approx(error)]
 
     curve = price_model.listing_learning_curve(spark, small_tables).toPandas()
     assert curve.n_trees.tolist() == list(range(1, len(curve) + 1))
