@@ -35,7 +35,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.add_argument("input_dir", help="the folder that holds the input tables")
         command.add_argument("output_dir", nargs="?", help="where to write; without it the first rows are printed")
-        for option in inspect.signature(function).parameters.keys() & _OPTIONS.keys():
+        command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+        for option in filter(_OPTIONS.get, inspect.signature(function).parameters):
             command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[option])
     return parser
 
@@ -50,7 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tabloom").setLevel(logging.INFO)
-    spark = build_session(f"tabloom {name}")
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    spark = build_session(f"tabloom {name}", local_cores=options.pop("local"), settings=settings)
     result = function(spark, input_dir, **options)
     if output_dir:
         OutputFolder(spark, output_dir).table(f"{name}.parquet", result)

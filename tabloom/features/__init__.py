@@ -1 +1 @@
-"""Steps that learn from training rows and replay on new ones. They fit in a ``pyspark.ml.Pipeline`` and can be saved."""
+"""Steps that learn from training rows and replay on new ones. Each is a ``pyspark.ml`` stage and can be saved."""

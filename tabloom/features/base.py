@@ -19,7 +19,7 @@ _TRUSTED_MODULES = ("tabloom.", "pyspark.ml.")
 
 
 class Saved(MLReadable, MLWritable):
-    """A dataclass stored in a folder: tables as Parquet, models in their own format, arrays as NPY, the rest as JSON."""
+    """A dataclass stored in a folder: tables as Parquet, models in their own format, arrays as NPY, all else JSON."""
 
     def write(self) -> MLWriter:
         return _Writer(self)

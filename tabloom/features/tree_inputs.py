@@ -4,7 +4,7 @@ A category becomes the mean label of its training rows, so one threshold can par
 ones however many there are. A missing number becomes a value below all others, which a tree can split off.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -25,6 +25,16 @@ def _category(name: str) -> Column:
     return F.expr(f"coalesce('=' || string({quoted(name)}), 'missing')")
 
 
+def _float_array(values: Iterable[str]) -> Column:
+    """SQL values as an array of floats.
+
+    Single precision hides the last-digit noise of distributed sums, which would make fits unrepeatable. Since
+    ``greatest`` skips a null, one clamp both keeps huge numbers finite and puts missing ones below all others.
+    """
+    doubles = ", ".join(f"double({value})" for value in values)
+    return F.expr(f"transform(array({doubles}), x -> float(least(greatest(x, {-EXTREME}), {EXTREME})))")
+
+
 @dataclass(eq=False)
 class TreeInputs(SavedModel):
     """A fitted :class:`TreeInputEncoder`. It adds the array :attr:`columns`, from which :meth:`vector` picks."""
@@ -51,12 +61,9 @@ class TreeInputs(SavedModel):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         means = {f"_means{place}": (name, _category(name)) for place, name in enumerate(self.categorical)}
         rows = self.category_means.attach(dataset, means) if means else dataset
-        # greatest() skips a null, so this one clamp both fills gaps and keeps huge numbers finite.
-        arrays = [[f"least(greatest(double({quoted(name)}), {-EXTREME}), {EXTREME})" for name in self.numeric]]
+        inputs = [_float_array(map(quoted, self.numeric))]
         for label, overall in self.label_means.items():
-            arrays.append([f"coalesce({entry}.{quoted(label)}, double('{overall}'))" for entry in means])
-        # Single precision hides the last-digit noise of distributed sums, which would make fits unrepeatable.
-        inputs = [F.expr(f"CAST(array({', '.join(values)}) AS array<float>)") for values in arrays]
+            inputs.append(_float_array(f"coalesce({entry}.{quoted(label)}, double('{overall}'))" for entry in means))
         return rows.withColumns(dict(zip(self.columns, inputs))).drop(*means)
 
 

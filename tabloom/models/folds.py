@@ -43,13 +43,13 @@ class FoldModels:
 
     def held_out(self, label: str) -> Column:
         """On predicted rows, the score of the model that validates on the row; null if no model does."""
-        scores = [F.when(fold.role() == VALID, F.col(f"{label}_{number}")) for number, fold in self.folds.items()]
+        scores = [F.when(fold.validates(), F.col(f"{label}_{number}")) for number, fold in self.folds.items()]
         return F.coalesce(*scores)
 
     def validate(self, rows: DataFrame) -> DataFrame:
         """Each fold's validation rows, with ``nfold`` and that fold's ``LABEL_pred``."""
         return union_by_name(
-            self.models[number].transform(rows.where(fold.role() == VALID)).withColumn(FOLD, F.lit(number))
+            self.models[number].transform(rows.where(fold.validates())).withColumn(FOLD, F.lit(number))
             for number, fold in self.folds.items()
         )
 
@@ -74,8 +74,8 @@ class FoldModels:
         overall = (*mean_and_spread(TRAIN), *mean_and_spread(VALID), aucs.get((_POOLED, VALID)))
         report = []
         for number in self.folds:
-            train, valid = (number, TRAIN), (number, VALID)
-            report.append((number, sizes.get(train, 0), sizes.get(valid, 0), aucs.get(train), aucs.get(valid), *overall))
+            both = (number, TRAIN), (number, VALID)
+            report.append((number, *(sizes.get(part, 0) for part in both), *map(aucs.get, both), *overall))
         schema = f"""{FOLD} int, n_train bigint, n_valid bigint, auc_train double, auc_valid double,
             train_mean double, train_std double, valid_mean double, valid_std double, auc_pooled double"""
         return small_table(predicted.sparkSession, report, schema)

@@ -1,9 +1,9 @@
 """Validation splits. Membership depends only on the rows' ids and the seed, never on how a table is stored."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,26 +70,38 @@ def assign_random_holdout(rows: DataFrame, row_id: str, *, valid_share: float =
     return rows.withColumn(ROLE, _role(F.pmod(seeded_hash(seed, row_id), F.lit(share.denominator)) < share.numerator))
 
 
-class Fold(Protocol):
-    """One way to divide a table into training and validation rows."""
+class Fold(ABC):
+    """One way to divide a table into training and validation rows, by conditions that a scan can apply."""
+
+    @abstractmethod
+    def trains(self) -> Column:
+        """True for the rows to learn from."""
+
+    @abstractmethod
+    def validates(self) -> Column:
+        """True for the rows to hold out."""
 
     def role(self) -> Column:
         """Each row's ``fold_role``; null for rows that take no part."""
+        return F.when(self.trains(), TRAIN).when(self.validates(), VALID)
 
 
 @dataclass(frozen=True)
-class NumberedFold:
+class NumberedFold(Fold):
     """Validates on the rows whose ``nfold`` is ``number``, and trains on the rest."""
 
     number: int
     n_folds: int
 
-    def role(self) -> Column:
-        return _role(F.col(FOLD) == self.number)
+    def trains(self) -> Column:
+        return F.col(FOLD) != self.number
+
+    def validates(self) -> Column:
+        return F.col(FOLD) == self.number
 
 
 @dataclass(frozen=True)
-class MonthFold:
+class MonthFold(Fold):
     """Trains on a span of ``yyyy-MM`` months, and validates on the eligible rows of a later month."""
 
     first_month: str
@@ -102,10 +114,11 @@ class MonthFold:
         if not self.first_month <= self.last_month < self.valid_month:
             raise ValueError(f"A fold must train on months before the one it validates on: {self}")
 
-    def role(self) -> Column:
-        month = F.col(self.month_column)
-        validates = (month == self.valid_month) & (F.col(self.eligible_column) == 1)
-        return F.when(month.between(self.first_month, self.last_month), TRAIN).when(validates, VALID)
+    def trains(self) -> Column:
+        return F.col(self.month_column).between(self.first_month, self.last_month)
+
+    def validates(self) -> Column:
+        return (F.col(self.month_column) == self.valid_month) & (F.col(self.eligible_column) == 1)
 
 
 def numbered_folds(n_folds: int = 5) -> dict[int, NumberedFold]:
@@ -131,7 +144,7 @@ def choose_folds(folds: Mapping[int, Fold], numbers: Iterable[int] | None) -> di
 
 def fold_rows(rows: DataFrame, fold: Fold) -> DataFrame:
     """The rows that take part in one fold, with their ``fold_role``."""
-    return rows.withColumn(ROLE, fold.role()).where(F.col(ROLE).isNotNull())
+    return rows.where(fold.trains() | fold.validates()).withColumn(ROLE, fold.role())
 
 
 def expand_folds(rows: DataFrame, folds: Mapping[int, Fold]) -> DataFrame:

@@ -21,7 +21,8 @@ _MOMENTS = ", ".join(
     for c in ("months_balance", "cnt_instalment", "cnt_instalment_future", "sk_dpd", "sk_dpd_def")
 )
 _SHARES = ", ".join(
-    f"count(*) FILTER (name_contract_status = '{status}') / count(*) AS share_{name}" for name, status in _STATUSES.items()
+    f"count(*) FILTER (name_contract_status = '{status}') / count(*) AS share_{name}"
+    for name, status in _STATUSES.items()
 )
 _DERIVED = """
     amt_income_total / nullif(cnt_fam_members, 0) AS income_div_person,

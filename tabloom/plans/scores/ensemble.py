@@ -67,7 +67,9 @@ def stack_lasso_weights(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 @job
-def ensemble_run(spark: SparkSession, input_dir: str, output_dir: str | None = None, *, mode: Mode = "train") -> DataFrame:
+def ensemble_run(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, mode: Mode = "train"
+) -> DataFrame:
     """Cross-validate the stacker on a fifth of the complete cases, and compare all three blends on the rest.
 
     Writes ``models`` (one stacker per fold) and ``auc.csv``, the AUC of every model and blend on either part.

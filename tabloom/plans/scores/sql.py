@@ -15,7 +15,8 @@ BLENDED_SCORES = f"SELECT score_id, {_BLENDS}, list_avg([pred1, pred2, pred3]) A
 
 MODEL_AUCS = f"WITH cases AS (SELECT *, {_BLENDS} FROM {_SCORES} WHERE blend_mean IS NOT NULL) " + " UNION ALL ".join(
     f"""SELECT '{c}' AS model_name, count(*) AS n_rows, count(*) FILTER (truth = 1) AS n_positive,
-        (sum(mid_rank * truth) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * (n_rows - n_positive), 0) AS auc
+        (sum(mid_rank * truth) - n_positive * (n_positive + 1) / 2)
+            / nullif(n_positive * (n_rows - n_positive), 0) AS auc
     FROM (SELECT truth, (rank() OVER (ORDER BY {c}) + count(*) OVER (ORDER BY {c})) / 2 AS mid_rank FROM cases)"""
     for c in (*_MODELS, "blend_mean", "blend_weighted")
 )

@@ -9,7 +9,8 @@ _TOKENS = r"regexp_extract_all(remark, '\p{Han}+|\p{Hiragana}+|[\p{Katakana}ー]
 
 WEATHER_DAILY_CALENDAR = f"""
 WITH calendar AS (
-    SELECT unnest(generate_series(min(observed_at)::DATE, max(observed_at)::DATE, INTERVAL 1 DAY))::DATE AS calendar_date
+    SELECT unnest(generate_series(min(observed_at)::DATE, max(observed_at)::DATE, INTERVAL 1 DAY))::DATE
+        AS calendar_date
     FROM weather_log)
 SELECT calendar_date, count(reading_id) AS n_readings, count(*) FILTER (flag_rain = 1) AS n_wet,
     avg(temperature) AS mean_temperature

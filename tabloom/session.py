@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+LOCAL_MEMORY = "6g"
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -23,5 +25,6 @@ def build_session(
     """Return a session on the configured cluster, or on this machine if ``local_cores`` is given."""
     builder = SparkSession.builder.appName(app_name).config(map=_SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        local = {"spark.sql.shuffle.partitions": local_cores, "spark.driver.memory": LOCAL_MEMORY}
+        builder = builder.master(f"local[{local_cores}]").config(map=local)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -69,7 +69,9 @@ EXTRA_ROWS = {
         built_year=["令和元年", "平成100年", "平成１年", "戦前 ", "昭和05年", "平成10年\n"],
         trade_period=["2019年第4四半期", "2019年第５四半期", "219年第１四半期", "2019年第４四半期", "", "2019年第１四半期\n"],
     ),
-    "model_scores": _numbered("score_id", truth=[0, 1] * 120, pred1=[0.5] * 240, pred2=[0.0, -0.0] * 120, pred3=[0.5] * 240),
+    "model_scores": _numbered(
+        "score_id", truth=[0, 1] * 120, pred1=[0.5] * 240, pred2=[0.0, -0.0] * 120, pred3=[0.5] * 240
+    ),
     "purchases": [{"purchase_id": -1, "buyer_id": 1, "purchase_date": datetime.date(2020, 1, 1), "money": 3}] * 400,
     "weather_log": _numbered(
         "reading_id",

@@ -28,7 +28,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         settings={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.driver.memory": "4g",
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.log.level": "ERROR",
         },

@@ -107,7 +107,7 @@ def test_quarters_stay_within_their_year(check):
 
 
 def test_word_terms_cover_every_alphabet(check):
-    check(text.word_terms, "string", {"O'Brien, ÉMILE a_b 42 x Иван": ["brien", "émile", "a_b", "42", "иван"], None: None})
+    check(text.word_terms, "string", {"O'Brien, ÉMILE a_b 42 x Иван": "brien émile a_b 42 иван".split(), None: None})
 
 
 def test_script_runs_end_where_the_script_does(check):

@@ -21,7 +21,8 @@ def test_exact_and_approximate_auc_agree_with_all_pairs(table, monkeypatch):
     y = pd.Series(random.random(6000) < 0.4).astype(int)
     smooth = y + random.normal(size=len(y))
     scores = {"smooth": smooth, "tied": smooth.round(), "crowded": np.exp(smooth * 30), "one_value": smooth * 0}
-    rows = table(frame_rows(pd.DataFrame({"y": y, **scores})), "y int, " + ", ".join(f"{name} double" for name in scores))
+    schema = "y int, smooth double, tied double, crowded double, one_value double"
+    rows = table(frame_rows(pd.DataFrame({"y": y, **scores})), schema)
     expected = {name: pairwise_auc(y, values) for name, values in scores.items()}
 
     exact = metrics.compare_models(rows, "y", list(scores))

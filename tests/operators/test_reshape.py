@@ -22,7 +22,8 @@ def test_cross_tables_have_zeros_and_no_null_keys(pairs):
 
 
 def test_columns_named_from_data_must_be_few_and_distinct(spark, table):
-    wide = reshape.crosstab_counts(table([("f", "c"), ("f", "C"), ("f", "C")], "sex string, port string"), "sex", "port")
+    rows = table([("f", "c"), ("f", "C"), ("f", "C")], "sex string, port string")
+    wide = reshape.crosstab_counts(rows, "sex", "port")
     assert wide.first().asDict() == {"sex": "f", "port_C": 2, "port_c_2": 1}
     with pytest.raises(ValueError, match="More than 3 ids"):
         columns.collect_bounded(spark.range(4), "ids", limit=3)

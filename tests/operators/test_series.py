@@ -13,7 +13,8 @@ from tabloom.operators.series import SlicedSeries, date_spine
 from tests.support import assert_rows
 
 SCHEMA = "step int, key string, value bigint"
-CELLS = st.lists(st.tuples(st.sampled_from(["hot", "hot", "a", "b", None]), st.none() | st.integers(-9, 9)), min_size=20)
+KEYS = st.sampled_from(["hot", "hot", "a", "b", None])
+CELLS = st.lists(st.tuples(KEYS, st.none() | st.integers(-9, 9)), min_size=20)
 LONG_GAP = [("hot", 1)] + [("hot", None)] * 60 + [("hot", 2), ("a", None), (None, 3)]
 
 OPERATIONS = {
@@ -68,5 +69,5 @@ def test_thousands_of_slices_still_plan_and_add_up(spark, monkeypatch):
 
 def test_the_calendar_skips_no_day(table):
     rows = table([(date(2020, 2, 28),), (None,), (date(2020, 3, 1),)], "day date")
-    assert_rows(date_spine(rows, F.col("day"), "day"), [(date(2020, 2, 28),), (date(2020, 2, 29),), (date(2020, 3, 1),)])
+    assert_rows(date_spine(rows, F.col("day"), "day"), zip([date(2020, 2, 28), date(2020, 2, 29), date(2020, 3, 1)]))
     assert date_spine(rows.limit(0), F.col("day"), "day").count() == 0

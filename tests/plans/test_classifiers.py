@@ -1,4 +1,4 @@
-"""The credit and survival classifiers end to end, judged on held-out rows."""
+"""The credit and survival classifiers end to end, measured on held-out rows."""
 
 import json
 from pathlib import Path
@@ -25,7 +25,8 @@ def train_and_test(result):
 def test_the_credit_baseline_exports_scores_and_a_ranking(spark, small_tables, output):
     train, test = train_and_test(credit.credit_baseline_run(spark, small_tables, output.root))
     assert pairwise_auc(train.target, train.pred) >= 0.56
-    assert_rows(credit.stratified_folds(spark, small_tables), frame_rows(train[["sk_id_curr", "target", "nfold"]].astype(int)))
+    folds = train[["sk_id_curr", "target", "nfold"]].astype(int)
+    assert_rows(credit.stratified_folds(spark, small_tables), frame_rows(folds))
     assert_rows(frame_rows(read_export(output.path("submission.csv"))), frame_rows(test[["sk_id_curr", "pred"]]))
     assert len(test) == len(duckdb_over(small_tables).table("application_test")) and test.nfold.isna().all()
 
@@ -56,7 +57,8 @@ def test_a_resumed_survival_run_equals_an_unbroken_one(spark, small_tables, outp
 
     train, test = train_and_test(unbroken)
     assert pairwise_auc(train.survived, train.pred) >= 0.78
-    assert_rows(frame_rows(read_export(output.path("submission.csv"))), frame_rows(test[["passenger_id", "pred_label"]]))
+    exported = read_export(output.path("submission.csv"))
+    assert_rows(frame_rows(exported), frame_rows(test[["passenger_id", "pred_label"]]))
 
 
 def test_tuning_delivers_the_best_trial_with_the_fixed_settings(spark, small_tables, output):
@@ -86,8 +88,8 @@ def test_holdout_models_rank_unseen_passengers(spark, small_tables, output, job,
 
 
 def test_logistic_test_scores_are_those_of_the_optimum(spark, awkward_tables):
-    statement = f"""SELECT inputs.*, survived
-        FROM ({sql.SURVIVAL_MODEL_INPUTS}) inputs LEFT JOIN passenger_train USING (passenger_id) ORDER BY passenger_id"""
+    statement = f"""SELECT inputs.*, survived FROM ({sql.SURVIVAL_MODEL_INPUTS}) inputs
+        LEFT JOIN passenger_train USING (passenger_id) ORDER BY passenger_id"""
     test, train = (part for _, part in duckdb_over(awkward_tables).sql(statement).df().groupby("dataset"))
     weights = logistic_optimum(train[list(MODEL_INPUTS)], train.survived.astype(int))
     scores = survival.survival_logistic_test_scores(spark, awkward_tables).toPandas().sort_values("passenger_id")

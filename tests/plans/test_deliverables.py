@@ -1,6 +1,5 @@
 """What the feature jobs write beside their main result."""
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -67,18 +66,19 @@ def test_the_pruned_listings_lack_only_their_empty_columns(spark, awkward_tables
 
 def test_every_listing_gets_one_role(spark, small_tables):
     roles = price_model.random_holdout(spark, small_tables).toPandas()
-    assert sorted(roles.listing_id) == sorted(pq.read_table(f"{small_tables}/listings.parquet")["listing_id"].to_pylist())
+    assert sorted(roles.listing_id) == sorted(duckdb_over(small_tables).table("listings").df().listing_id)
     assert abs((roles.fold_role == "valid").sum() - len(roles) / 5) <= 2 * len(roles) ** 0.5
 
 
 def test_the_approximate_reports_stay_close_to_the_exact_figures(spark, small_tables):
-    tables = duckdb_over(small_tables)
-    balance, applications, scores = (tables.table(name).df() for name in ("pos_balance", "application_train", "model_scores"))
+    tables, names = duckdb_over(small_tables), ("pos_balance", "application_train", "model_scores")
+    balance, applications, scores = (tables.table(name).df() for name in names)
     for name, n_values, estimate in exploration.approx_distinct_counts(spark, small_tables).collect():
         assert n_values == balance[name].count() and estimate == pytest.approx(balance[name].nunique(), rel=0.02)
     for name, n_values, *quartiles in exploration.approx_numeric_quartiles(spark, small_tables).collect():
+        values = applications[name]
         for level, estimate in zip((0.25, 0.5, 0.75), quartiles):
-            assert (applications[name] < estimate).sum() - 1 <= level * n_values <= (applications[name] <= estimate).sum() + 1
+            assert (values < estimate).sum() - 1 <= level * n_values <= (values <= estimate).sum() + 1
     for name, _, _, estimate in reports.approx_models_auc(spark, small_tables).collect():
         scored = scores.dropna(subset=name)
         assert estimate == pytest.approx(pairwise_auc(scored.truth, scored[name]), abs=0.001)

@@ -45,7 +45,9 @@ def test_each_case_is_stacked_by_models_that_never_saw_it(spark, awkward_tables,
     optima = [lasso_optimum(train[train.nfold != fold][SCORES], train[train.nfold != fold].truth) for fold in range(5)]
     held_out = np.sum(with_intercept(train[SCORES]) * np.array(optima)[train.nfold.astype(int)], axis=1)
     assert np.allclose(train.blend_stacked, held_out.clip(0, 1), atol=1e-5)
-    assert np.allclose(test.blend_stacked, (with_intercept(test[SCORES]) @ np.mean(optima, axis=0)).clip(0, 1), atol=1e-5)
+    averaged = with_intercept(test[SCORES]) @ np.mean(optima, axis=0)
+    assert np.allclose(test.blend_stacked, averaged.clip(0, 1), atol=1e-5)
 
     report = read_export(output.path("auc.csv")).set_index(["dataset", "model_name"]).auc
-    assert len(report) == 12 and report["test", "blend_stacked"] == pytest.approx(pairwise_auc(test.truth, test.blend_stacked))
+    assert len(report) == 12
+    assert report["test", "blend_stacked"] == pytest.approx(pairwise_auc(test.truth, test.blend_stacked))

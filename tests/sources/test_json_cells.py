@@ -26,7 +26,8 @@ def test_only_complete_arrays_give_records(cells, record_type):
 
 
 def test_strict_unnesting_fails_on_malformed_cells_only(table, cells, record_type):
-    assert json_cells.unnest_json(table([(None,), ("[]",)], "cell string"), "cell", record_type, strict=True).count() == 0
+    empty = table([(None,), ("[]",)], "cell string")
+    assert json_cells.unnest_json(empty, "cell", record_type, strict=True).count() == 0
     with pytest.raises(Exception, match="Malformed cell in cell"):
         json_cells.unnest_json(cells, "cell", record_type, strict=True).collect()
 
