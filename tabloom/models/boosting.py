@@ -14,7 +14,7 @@ from tabloom.concurrency import side_by_side
 from tabloom.features.base import Learner, SavedModel
 from tabloom.features.tree_inputs import TreeInputEncoder, TreeInputs
 from tabloom.models import prediction_of
-from tabloom.operators.partitioning import deal, task_count
+from tabloom.operators.partitioning import COPIES, count_copies, deal, task_count
 from tabloom.operators.splits import ROLE, SEED, VALID, is_train, is_valid
 from tabloom.sources.storage import checkpoint
 
@@ -22,6 +22,10 @@ Booster = GBTClassificationModel | GBTRegressionModel
 
 # Every level of every tree is a Spark job, so tasks must be large enough to be worth scheduling.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 50_000, 1_000_000
+# A row with more copies is held as this many, weighted to the same total. The loss is unchanged, and with few features
+# the work per tree stops growing with the table. Enough copies remain for bagging and for the least leaf size.
+MAX_COPIES = 256
+MAX_FITS_AT_ONCE = 12
 
 
 @dataclass(frozen=True)
@@ -58,6 +62,7 @@ class BoostingSettings:
         return estimator.setParams(
             featuresCol="_features",
             labelCol=label,
+            weightCol="_weight",
             stepSize=self.learning_rate,
             maxDepth=self.num_leaves.bit_length() - 1,
             maxIter=self.max_trees,
@@ -76,6 +81,7 @@ class TreeData:
 
     inputs: TreeInputs
     rows: DataFrame
+    n_tasks: int
     n_train: Mapping[str, int]
     n_valid: Mapping[str, int]
 
@@ -87,14 +93,26 @@ class TreeData:
         def labelled(part: Column) -> Column:
             return F.struct(*[F.count(F.when(part, F.col(label))).alias(label) for label in labels])
 
-        n_rows, n_train, n_valid = rows.agg(F.count("*"), labelled(is_train()), labelled(is_valid())).first()
+        n_distinct = F.approx_count_distinct(F.xxhash64(ROLE, *features, *labels), rsd=0.2)
+        n_held = F.least(F.count("*"), n_distinct * MAX_COPIES)
+        n_rows, n_train, n_valid = rows.agg(n_held, labelled(is_train()), labelled(is_valid())).first()
         n_tasks = task_count(rows.sparkSession, n_rows, min_rows=MIN_TASK_ROWS, max_rows=MAX_TASK_ROWS)
-        dealt = deal(inputs.transform(rows).select(ROLE, *labels, *inputs.columns), n_tasks, seed)
-        return cls(inputs, checkpoint(dealt), n_train.asDict(), n_valid.asDict())
+
+        counted = count_copies(inputs.transform(rows).select(ROLE, *labels, *inputs.columns))
+        held = F.least(COPIES, F.lit(MAX_COPIES))
+        dealt = deal(counted.withColumns({"_weight": F.col(COPIES) / held, COPIES: held}), n_tasks, seed)
+        return cls(inputs, checkpoint(dealt), n_tasks, n_train.asDict(), n_valid.asDict())
+
+    @property
+    def fits_at_once(self) -> int:
+        """Enough fits to keep the cores busy between jobs. Each caches the rows anew, so more only cost memory."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(1, min(int(1.5 * cores / self.n_tasks), MAX_FITS_AT_ONCE))
 
     def examples(self, label: str) -> DataFrame:
         """The rows that have this label, with their feature vectors."""
-        return self.rows.dropna(subset=[label]).select(ROLE, label, self.inputs.vector(label).alias("_features"))
+        features = self.inputs.vector(label).alias("_features")
+        return self.rows.dropna(subset=[label]).select(ROLE, label, "_weight", features)
 
     def grow(self, label: str, settings: BoostingSettings) -> Booster:
         """Add trees until the loss on the validation rows stalls; without such rows, until the training loss does."""
@@ -191,5 +209,5 @@ class BoostedTrees(Learner):
             dataset = dataset.withColumns({label: F.asinh(label) for label in self.labels})
         data = TreeData.of(dataset, self.features, self.labels, self.settings.seed)
         trainable = [label for label in self.labels if data.n_train[label]]
-        boosters = side_by_side(lambda label: data.grow(label, self.settings), trainable)
+        boosters = side_by_side(lambda label: data.grow(label, self.settings), trainable, data.fits_at_once)
         return BoostedTreesModel(self.labels, data.inputs, boosters)

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from tabloom.features.base import Learner, SavedModel
 from tabloom.models import prediction_of
+from tabloom.operators.partitioning import COPIES, count_copies
 from tabloom.operators.splits import is_train
 from tabloom.sources.storage import stage
 
-WEIGHT = "_weight"
-
 _TO_CONVERGENCE = {"standardization": False, "tol": 1e-12, "maxIter": 1000}
 
 
@@ -41,16 +40,16 @@ def _vector(features: Sequence[str]) -> Column:
 
 def weighted_examples(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """The distinct training rows with their number as a weight: the same loss, from far less data per iteration."""
-    return stage(rows.where(is_train()).groupBy(*features, label).agg(F.count("*").alias(WEIGHT)))
+    return stage(count_copies(rows.where(is_train()).select(*features, label)))
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, cost: float) -> LinearModel:
     """Minimise ``cost`` times the summed log loss of weighted examples, plus half the sum of squared weights."""
-    n_rows, least, greatest = examples.agg(F.sum(WEIGHT), F.min(label), F.max(label)).first()
+    n_rows, least, greatest = examples.agg(F.sum(COPIES), F.min(label), F.max(label)).first()
     if least == greatest:
         return LinearModel(features, [label], least, [0.0] * len(features), logistic=False)
-    regression = LogisticRegression(labelCol=label, weightCol=WEIGHT, regParam=1 / (cost * n_rows), **_TO_CONVERGENCE)
-    fitted = regression.fit(examples.select(label, WEIGHT, _vector(features)))
+    regression = LogisticRegression(labelCol=label, weightCol=COPIES, regParam=1 / (cost * n_rows), **_TO_CONVERGENCE)
+    fitted = regression.fit(examples.select(label, COPIES, _vector(features)))
     return LinearModel(features, [label], fitted.intercept, fitted.coefficients.toArray().tolist(), logistic=True)
 
 

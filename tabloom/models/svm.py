@@ -18,7 +18,8 @@ from pyspark.sql.types import DataType
 
 from tabloom.features.base import Learner, SavedModel
 from tabloom.functions.literals import json_literal
-from tabloom.models.linear import WEIGHT, LinearModel, fit_logistic, weighted_examples
+from tabloom.models.linear import LinearModel, fit_logistic, weighted_examples
+from tabloom.operators.partitioning import COPIES
 from tabloom.operators.splits import SEED
 
 # Next to no penalty, yet a finite slope when the margins part the classes perfectly.
@@ -76,7 +77,7 @@ class KernelSvm(Learner):
 
     def _fit_waves(self, examples: DataFrame) -> list[dict]:
         cells = examples.withColumn("_x", F.explode(F.array(*self.features)))
-        weight, x = F.col(WEIGHT), F.col("_x")
+        weight, x = F.col(COPIES), F.col("_x")
         n_classes, n_cells, total, squares = cells.agg(
             F.count_distinct(self.label), F.sum(weight), F.sum(weight * x), F.sum(weight * x * x)
         ).first()
@@ -87,7 +88,7 @@ class KernelSvm(Learner):
 
         penalty = len(self.features) / (self.cost * n_cells)
         machine = LinearSVC(
-            labelCol=self.label, weightCol=WEIGHT, regParam=penalty, standardization=False, maxIter=self.max_iterations
+            labelCol=self.label, weightCol=COPIES, regParam=penalty, standardization=False, maxIter=self.max_iterations
         )
         fitted = machine.fit(examples.withColumn("features", array_to_vector(_wave_values(self.features, waves))))
         weights = fitted.coefficients.toArray().tolist()

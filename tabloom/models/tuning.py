@@ -56,8 +56,6 @@ def run_trials(
     label: str,
     folds: Mapping[int, Fold],
     candidates: Sequence[BoostingSettings],
-    *,
-    parallelism: int = 12,
 ) -> list[Trial]:
     """Cross-validate every candidate classifier. Each fold is encoded once and shared by all of them."""
     seed = candidates[0].seed
@@ -72,7 +70,7 @@ def run_trials(
         scored = score_examples(booster, data[number].examples(label).where(is_valid()), "pred")
         return accuracy(scored, label, ["pred"]).first().accuracy
 
-    found = side_by_side(held_out_accuracy, product(range(len(candidates)), usable), parallelism)
+    found = side_by_side(held_out_accuracy, product(range(len(candidates)), usable), data[usable[0]].fits_at_once)
     return [
         Trial(trial, settings, statistics.fmean(found[trial, number] for number in usable))
         for trial, settings in enumerate(candidates)

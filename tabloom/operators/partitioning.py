@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.keys import seeded_hash
+from tabloom.operators.columns import columns_except
+
+COPIES = "_copies"
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -19,17 +22,22 @@ def task_count(spark: SparkSession, n_rows: int, *, min_rows: int, max_rows: int
     return max(1, min(spark.sparkContext.defaultParallelism, n_rows // min_rows), math.ceil(n_rows / max_rows))
 
 
-def deal(rows: DataFrame, n_partitions: int, seed: int) -> DataFrame:
-    """Shuffle rows evenly over partitions, in an arrangement that depends only on their values and the seed.
+def count_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows, each with its number of copies."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
+
+
+def deal(counted: DataFrame, n_partitions: int, seed: int) -> DataFrame:
+    """Expand :func:`count_copies` again, shuffled in an arrangement that depends only on the values and the seed.
 
-    Learners sample by position, so this is what makes a fit repeatable. Copies of a row are counted first, and the
-    count is shared out among the partitions, so a much repeated row overloads none.
+    Learners sample by position, so this is what makes a fit repeatable. The copies of a row are shared out evenly
+    among the partitions before they are expanded, so a much repeated row overloads none.
     """
-    copies, share = F.col("_copies"), F.col("_share")
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    columns = columns_except(counted, [COPIES])
+    copies, share = F.col(COPIES), F.col("_share")
     shares = counted.select(
         "*",
-        seeded_hash(seed, *rows.columns).alias("_hash"),
+        seeded_hash(seed, *columns).alias("_hash"),
         F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(n_partitions)))).alias("_share"),
     )
     partition = (F.pmod("_hash", F.lit(n_partitions)) + share).cast("int")
@@ -37,5 +45,5 @@ def deal(rows: DataFrame, n_partitions: int, seed: int) -> DataFrame:
         shares.repartitionById(n_partitions, partition)
         .withColumn("_copy", F.explode(F.sequence(share, copies, F.lit(n_partitions))))
         .sortWithinPartitions(F.xxhash64("_hash", "_copy"))
-        .select(*rows.columns)
+        .select(*columns)
     )

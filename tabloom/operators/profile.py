@@ -172,12 +172,12 @@ def histogram(rows: DataFrame, name: str, n_bins: int) -> DataFrame:
     if least == greatest:
         least, greatest = least - 0.5, greatest + 0.5
     edges = [least + index * ((greatest - least) / n_bins) for index in range(n_bins)]
-    at_or_above = [*rows.agg(*[F.count_if(value >= edge) for edge in edges]).first(), 0]
+    at_or_above = [*(F.count_if(value >= edge) for edge in edges), F.lit(0)]
     bins = [
-        (index, lower, upper, at_or_above[index] - at_or_above[index + 1])
+        F.struct(F.lit(index), F.lit(lower), F.lit(upper), at_or_above[index] - at_or_above[index + 1])
         for index, (lower, upper) in enumerate(pairwise([*edges, greatest]))
     ]
-    return small_table(rows.sparkSession, bins, schema)
+    return rows.agg(F.array(*bins).cast(f"array<struct<{schema}>>").alias("bins")).select(F.inline("bins"))
 
 
 def correlation_matrix(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -26,7 +26,8 @@ SELECT listing_id, municipality_code, prefecture, district, station_name,
 FROM {_LISTINGS}"""
 
 LISTING_EMPTY_COLUMNS = " UNION ALL ".join(
-    f"""SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) - count({c}) AS n_missing, count({c}) = 0 AS is_dropped
+    f"""SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) - count({c}) AS n_missing,
+        count({c}) = 0 AS is_dropped
     FROM {_LISTINGS}"""
     for c in column_types("listings")
 )

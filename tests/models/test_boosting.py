@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tabloom.models.boosting import BoostedTrees, BoostingSettings, first_trees
+from tabloom.models.boosting import BoostedTrees, BoostingSettings, TreeData, first_trees, score_examples
 from tabloom.models.learning_curve import fit_traced
 from tabloom.models.tuning import Range, Trial, best_trial, draw_settings
 from tests.support import assert_rows
@@ -67,6 +67,14 @@ def test_validation_labels_only_decide_when_to_stop(rows):
     assert_rows(learner.fit(altered).transform(rows), learner.fit(rows).transform(rows).collect())
 
 
+def test_much_repeated_rows_keep_their_full_weight(spark):
+    rows = spark.range(100_000).selectExpr("1 AS x", "double(id < 100) AS y", "'train' AS fold_role")
+    data = TreeData.of(rows, ["x"], ["y"], seed=1)
+    assert data.rows.count() < 1000
+    booster = data.grow("y", BoostingSettings("squared", max_trees=1))
+    assert score_examples(booster, data.examples("y"), "mean").first().mean == pytest.approx(0.001)
+
+
 def test_growth_also_ends_without_validation_rows(rows):
     learner = BoostedTrees(FEATURES, ["typical"], BoostingSettings("squared", max_trees=100_000))
     assert learner.fit(rows.where("fold_role = 'train'")).boosters["typical"].getNumTrees < 5

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabloom.operators import joins
-from tabloom.operators.partitioning import deal
+from tabloom.operators.partitioning import count_copies, deal
 from tests.support import assert_rows, final_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -47,7 +47,7 @@ def test_dealing_keeps_all_copies_spreads_them_and_ignores_the_input_layout(spar
     rows = spark.range(900).select(F.greatest("id", F.lit(602)).alias("value"))
 
     def hands(source):
-        return deal(source, 4, seed=1).select(F.spark_partition_id(), "value").collect()
+        return deal(count_copies(source), 4, seed=1).select(F.spark_partition_id(), "value").collect()
 
     dealt = hands(rows)
     assert dealt == hands(rows.repartition(3))
