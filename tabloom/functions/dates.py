@@ -18,19 +18,24 @@ def compact_date(value: Column) -> Column:
     return F.when(F.length(text) == 8, iso_date(dashed))
 
 
-def compact_text(date: Column) -> Column:
-    """Write a date as ``yyyyMMdd``."""
-    return F.replace(date.cast("string"), F.lit("-"))
-
-
 def date_number(date: Column) -> Column:
     """Write a date as a ``yyyyMMdd`` integer."""
-    return compact_text(date).cast("int")
+    return F.year(date) * 10000 + F.month(date) * 100 + F.day(date)
+
+
+def _digits(number: Column, width: int) -> Column:
+    """Padding numbers is much cheaper per row than a date formatter."""
+    return F.lpad(number.cast("string"), width, "0")
+
+
+def compact_text(date: Column) -> Column:
+    """Write a date as ``yyyyMMdd``."""
+    return _digits(date_number(date), 8)
 
 
 def year_month(date: Column) -> Column:
     """Write a date's month as ``yyyy-MM``."""
-    return date.cast("string").substr(1, 7)
+    return F.concat(_digits(F.year(date), 4), F.lit("-"), _digits(F.month(date), 2))
 
 
 def calendar_features(as_of_date: Column) -> list[Column]:

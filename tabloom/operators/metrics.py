@@ -88,7 +88,7 @@ def compare_models_approx(rows: DataFrame, label: str, scores: Sequence[str], ma
     """Like :func:`compare_models` to within ``max_error``, from two scans that shuffle only bin counts.
 
     Bin edges are quantiles of the positive class, and a score equal to an edge has a bin of its own. Only pairs that
-    share a bin between two edges are misjudged, by a half each, and such a bin holds less than ``2 * max_error`` of
+    share a bin between two edges are miscounted, by a half each, and such a bin holds less than ``2 * max_error`` of
     the positives.
     """
     n_bins = math.ceil(1 / max_error)

@@ -1,5 +1,6 @@
 """The raw feed: one row per delivery, whose cells hold engagement and roster records as JSON."""
 
+import datetime
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,19 +46,22 @@ class FeedColumn:
         """The fields that are read from each record."""
         return StructType.fromDDL(f"{self.date_field} string, playerId bigint, {self.other_fields}")
 
+    def _has_key(self, record: Column | DataFrame) -> Column:
+        return record["playerId"].isNotNull() & iso_date(record[self.date_field]).isNotNull()
+
     def records(self, feed: DataFrame) -> DataFrame:
         """The records that have a sound key, with ``feed_date``, ``player_id`` and ``record_date``."""
         records = unnest_json(feed, self.name, self.record_type, keep=["feed_date"])
-        keyed = records.withColumns({"player_id": F.col("playerId"), "record_date": iso_date(F.col(self.date_field))})
-        return nan_to_null(keyed.dropna(subset=["player_id", "record_date"]))
+        key = {"player_id": F.col("playerId"), "record_date": F.col(self.date_field).try_cast("date")}
+        return nan_to_null(records.where(self._has_key(records)).withColumns(key))
 
     def inspect(self, feed: DataFrame) -> DataFrame:
         """One row per cell, with what :meth:`records` would skip in it."""
+        return inspect_cells(feed, self.name, self.record_type, self._has_key, keep=["feed_date"])
 
-        def has_key(record: Column) -> Column:
-            return record["playerId"].isNotNull() & iso_date(record[self.date_field]).isNotNull()
-
-        return inspect_cells(feed, self.name, self.record_type, has_key, keep=["feed_date"])
+    def may_hold(self, date: datetime.date) -> Column:
+        """A test that spares parsing: a cell with a record of this date spells the date out, or uses escapes."""
+        return F.col(self.name).contains(date.isoformat()) | F.col(self.name).contains("\\u00")
 
 
 ENGAGEMENT = FeedColumn(

@@ -15,6 +15,7 @@ from tabloom.operators.columns import ColumnRoles
 from tabloom.operators.joins import first_per_key, lookup
 from tabloom.plans import job
 from tabloom.plans.engagement.feed import (
+    ENGAGEMENT,
     TARGETS,
     engagement_records,
     read_recent_feed,
@@ -185,4 +186,5 @@ def invalid_requests(spark: SparkSession, input_dir: str) -> DataFrame:
 @job
 def replay_day_requests(spark: SparkSession, input_dir: str, *, day: datetime.date = REPLAY_DAY) -> DataFrame:
     """Turn one past day of the feed into forecast requests, one per player, to rehearse scoring."""
-    return requests_for_day(engagement_records(spark, input_dir), day)
+    feed = read_recent_feed(spark, input_dir).where(ENGAGEMENT.may_hold(day + datetime.timedelta(days=1)))
+    return requests_for_day(unnest_engagement(feed), day)

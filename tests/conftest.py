@@ -29,6 +29,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.leafNodeDefaultParallelism": "2",
+            # The tables are tiny, so compression and the JVM's optimising compiler only cost time.
+            "spark.shuffle.compress": "false",
+            "spark.broadcast.compress": "false",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.log.level": "ERROR",
         },
     )

@@ -43,6 +43,14 @@ def test_a_replayed_day_gets_the_features_it_was_trained_with(spark, tmp_path):
     assert_rows(sources.scoring_set(requests), [trained])
 
 
+def test_a_replayed_day_includes_late_records_and_escaped_dates(spark, tmp_path):
+    late, escaped = engagement_cell(1, "2021-04-27", 1.0, 2.0), engagement_cell(2, "2021-04-27", None)
+    cells = [late, escaped.replace("-", "\\u002d"), engagement_cell(3, "2021-04-26", 1.0)]
+    rows = [{"feed_date": 20210901, "next_day_player_engagement": cell} for cell in cells]
+    requests = panel.replay_day_requests(spark, write_input(tmp_path, "daily_feed", rows))
+    assert_rows(requests, [(f"20210427_{player}", 20210426, 0, 0, 0, 0) for player in (1, 2)])
+
+
 def test_the_rejects_are_what_the_audit_counts(spark, awkward_tables, output):
     audit = feed.feed_cell_audit(spark, awkward_tables, output.root).toPandas()
     rejects = feed.feed_rejects(spark, awkward_tables)
