@@ -11,7 +11,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from tabloom.concurrency import side_by_side
-from tabloom.models.boosting import BoostingSettings, TreeData, score_examples
+from tabloom.models.boosting import Booster, BoostingSettings, TreeData, score_examples
 from tabloom.operators.metrics import accuracy
 from tabloom.operators.splits import Fold, fold_rows, is_valid
 
@@ -64,17 +64,27 @@ def run_trials(
     if not usable:
         raise ValueError("No fold has both training and validation rows")
 
-    def held_out_accuracy(task: tuple[int, int]) -> float:
-        trial, number = task
-        booster = data[number].grow(label, candidates[trial])
-        scored = score_examples(booster, data[number].examples(label).where(is_valid()), "pred")
-        return accuracy(scored, label, ["pred"]).first().accuracy
-
-    found = side_by_side(held_out_accuracy, product(range(len(candidates)), usable), data[usable[0]].fits_at_once)
-    return [
-        Trial(trial, settings, statistics.fmean(found[trial, number] for number in usable))
-        for trial, settings in enumerate(candidates)
-    ]
+    def grow(task: tuple[int, int]) -> Booster:
+        number, trial = task
+        return data[number].grow(label, candidates[trial])
+
+    trials = range(len(candidates))
+    boosters = side_by_side(grow, product(usable, trials), data[usable[0]].fits_at_once)
+    by_fold = side_by_side(
+        lambda number: _held_out_accuracies(data[number], label, [boosters[number, trial] for trial in trials]), usable
+    )
+    means = map(statistics.fmean, zip(*by_fold.values()))
+    return [Trial(*trial) for trial in zip(trials, candidates, means, strict=True)]
+
+
+def _held_out_accuracies(data: TreeData, label: str, boosters: Sequence[Booster]) -> list[float]:
+    """The accuracy of every booster, from one pass over a fold's validation rows."""
+    rows = data.examples(label).where(is_valid()).withColumnRenamed("_features", "vector")
+    names = [f"pred{place}" for place in range(len(boosters))]
+    for name, booster in zip(names, boosters):
+        rows = score_examples(booster, rows.withColumn("_features", rows["vector"]), name)
+    found = {report.model_name: report.accuracy for report in accuracy(rows, label, names).collect()}
+    return [found[name] for name in names]
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:
