@@ -1,4 +1,6 @@
-"""Statistics of array values."""
+"""Helpers for expressions over arrays."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,3 +10,11 @@ def median_of_sorted(ordered: Column) -> Column:
     """The median of a sorted array; null if it is empty."""
     size = F.size(ordered)
     return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once per row.
+
+    Spark computes an expression anew wherever it is used, inside an array function once for every element.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -4,12 +4,16 @@ import json
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Stager = Callable[[DataFrame], DataFrame]
+
 _scratch_roots: dict[tuple[str, str | None], str] = {}
 _scratch_lock = threading.Lock()
 
@@ -71,7 +75,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tabloom-")
     return folder
@@ -98,16 +102,36 @@ def scratch_dir(spark: SparkSession) -> str:
     return f"{_scratch_root(spark)}/{uuid.uuid4().hex}"
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table and return that table.
 
     Later passes read only the columns they need, a lost executor loses nothing, and joins are planned with the
     table's real size.
     """
-    spark = rows.sparkSession
-    path = scratch_dir(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_dir(rows.sparkSession))
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path on shared storage that is removed, with whatever was written there, at the end of the block."""
+    folder = scratch_dir(spark)
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Stager]:
+    """A function like :func:`stage`, whose tables are removed at the end of the block."""
+    with scratch_folder(spark) as folder:
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

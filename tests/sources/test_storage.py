@@ -4,7 +4,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from tabloom.sources.storage import CHECKPOINT_SETTING, checkpoint, read_json, shared_folder, stage
+from tabloom.sources.storage import (
+    CHECKPOINT_SETTING,
+    checkpoint,
+    exists,
+    read_json,
+    scratch_tables,
+    shared_folder,
+    stage,
+)
 from tests.support import assert_rows
 
 
@@ -16,6 +24,13 @@ def test_staged_and_checkpointed_rows_lie_in_the_shared_folder(spark):
     assert folder in spark.sparkContext.getCheckpointDir()
 
 
+def test_scratch_tables_are_removed_after_their_block_and_other_tables_stay(spark):
+    with scratch_tables(spark) as keep:
+        passing = keep(spark.range(3))
+        lasting = stage(passing)
+    assert not any(exists(spark, path) for path in passing.inputFiles()) and lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
