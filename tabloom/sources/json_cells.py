@@ -6,22 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
-from tabloom.operators.columns import collect_bounded
+from tabloom.operators.columns import collect_bounded, distinct_names
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
 _ANY_OBJECT = MapType(StringType(), VariantType())
+_LONG_INTEGER = r"(:\s*-?[1-9])\d{18,}(?=\s*[,}])"
 
 
 def _parse(rows: DataFrame, column: str, record_type: DataType) -> tuple[DataFrame, Column]:
     """Parse each cell once. The returned column holds its records, or null unless it is exactly one sound array.
 
     On its own, ``from_json`` takes a lone object for an array and ignores whatever follows the closing bracket.
-    Set inside an object that has a further field after it, such a cell fails to parse.
+    So the cell is set in an outer array, which must hold just it and an end mark, and be followed by a flag.
     """
-    wrapper = StructType().add("records", ArrayType(record_type)).add("closed", "boolean").add("fault", "string")
-    wrapped = F.concat(F.lit('{"records":'), F.col(column), F.lit(',"closed":true}'))
+    parts = ArrayType(ArrayType(record_type))
+    wrapper = StructType().add("parts", parts).add("closed", "boolean").add("fault", "string")
+    wrapped = F.concat(F.lit('{"parts":['), F.col(column), F.lit(',null],"closed":true}'))
     parsed = rows.withColumn("_cell", F.from_json(wrapped, wrapper, _STRICT_JSON))
-    return parsed, F.when(F.col("_cell.closed") & F.col("_cell.fault").isNull(), F.col("_cell.records"))
+    alone = (F.array_size("_cell.parts") == 2) & F.get("_cell.parts", 1).isNull()
+    return parsed, F.when(alone & F.col("_cell.closed") & F.col("_cell.fault").isNull(), F.get("_cell.parts", 0))
 
 
 def unnest_json(
@@ -30,13 +33,14 @@ def unnest_json(
     """One row per record, with the record's fields and the ``keep`` columns of its parent row.
 
     Null and empty cells give no rows. Neither does a malformed cell, or one with a field of the wrong type, unless
-    ``strict`` turns it into an error. Absent fields are null and unlisted ones are ignored.
+    ``strict`` turns it into an error. Absent fields are null and unlisted ones are ignored. A field whose name
+    differs only by case from an earlier one, or from a kept column, is numbered.
     """
     parsed, records = _parse(rows, column, record_type)
     if strict:
         error = F.raise_error(F.concat(F.lit(f"Malformed cell in {column}: "), F.col(column)))
         records = F.when(F.col(column).isNotNull(), F.coalesce(records, error))
-    return parsed.select(*keep, F.inline(records))
+    return parsed.select(*keep, F.inline(records)).toDF(*keep, *distinct_names(record_type.names, keep))
 
 
 def inspect_cells(
@@ -86,7 +90,13 @@ def field_inventory(rows: DataFrame, column: str, *, spans: Sequence[str] = ())
     """One row per top-level field that has a value in any sound cell, with its type and number of values.
 
     For each column in ``spans``, ``first_NAME`` and ``last_NAME`` give its range over the rows holding the field.
+    A number without fraction or exponent counts as ``bigint`` however long it is.
     """
+    # Once parsed, an integer beyond 64 bits looks like any decimal. Only its type matters here, so it is shortened.
+    return _parsed_types(rows.withColumn(column, F.regexp_replace(column, _LONG_INTEGER, "$1")), column, spans)
+
+
+def _parsed_types(rows: DataFrame, column: str, spans: Sequence[str] = ()) -> DataFrame:
     parsed, records = _parse(rows, column, _ANY_OBJECT)
     values = parsed.select(*spans, F.explode(records).alias("record")).select(
         *spans, F.explode("record").alias("field_name", "value")
@@ -116,6 +126,9 @@ def field_inventory(rows: DataFrame, column: str, *, spans: Sequence[str] = ())
 
 
 def infer_record_type(rows: DataFrame, column: str) -> StructType:
-    """A record type for :func:`unnest_json` that covers every field found in any cell, in name order."""
-    fields = collect_bounded(field_inventory(rows, column).select("field_name", "inferred_type"), f"fields in {column}")
+    """A record type for :func:`unnest_json` that covers every field found in any cell, in name order.
+
+    A field with an integer beyond 64 bits is read as a double.
+    """
+    fields = collect_bounded(_parsed_types(rows, column).select("field_name", "inferred_type"), f"fields in {column}")
     return StructType([StructField(name, DataType.fromDDL(type_name)) for name, type_name in sorted(fields)])

@@ -33,6 +33,7 @@ def roster_cell(player_id: int, date: str, *teams: int | None) -> str:
 def _extra_feed() -> list[dict]:
     sound = engagement_cell(7, "2021-05-03", 1.5, None, 4)
     corrupted = [sound[:-1], sound[1:-1], sound + sound, sound + " trailing", sound.replace('"', "'"), "null", " "]
+    corrupted.append(sound + ',"rosters":[]')
     impossible = [engagement_cell(7, date, 2.0) for date in ("2021-02-29", "2021-5-3", "2021-05-03 ", "2021-05-03\n")]
     cells = [f"\n {sound}\r\n", engagement_cell(7, "2020-12-01", 250.0), *corrupted, *impossible]
     feed = [{"feed_date": 20210502, "next_day_player_engagement": cell} for cell in cells]

@@ -8,6 +8,7 @@ from tests.support import assert_rows
 
 # Corrupted cells, made up for the test.
 MALFORMED = ["", "[{", '[{"id":1},{"id":', '{"id":1}', '[{"id":1}] x', '[{"id":1}][]', "[{'id':1}]", "null", "failed"]
+MALFORMED += ['[{"id":1}],"k":1', '[{"id":1}],[]', '[{"id":1}],null', '[{"id":1}]],"k":[1', '[{"id":1}],null]}']
 
 
 @pytest.fixture
@@ -64,3 +65,17 @@ def test_an_inferred_type_covers_fields_that_come_and_go(table):
     feed = table([('[{"a":1}]',), ('[{"a":2.5,"b":"x"}]',)], "cell string")
     records = json_cells.unnest_json(feed, "cell", json_cells.infer_record_type(feed, "cell"))
     assert_rows(records, [(1.0, None), (2.5, "x")])
+
+
+def test_an_integer_beyond_64_bits_is_listed_as_an_integer_and_still_read(table):
+    feed = table([(f'[{{"a":{10**23},"b": -{10**50} ,"c":{10**23}.0}}]',)], "cell string")
+    types = json_cells.field_inventory(feed, "cell").select("field_name", "inferred_type")
+    assert_rows(types, [("a", "bigint"), ("b", "bigint"), ("c", "double")])
+    assert_rows(json_cells.unnest_json(feed, "cell", json_cells.infer_record_type(feed, "cell")), [(1e23, -1e50, 1e23)])
+
+
+def test_fields_that_differ_only_by_case_can_be_stored(table, output):
+    feed = table([(7, '[{"note":"small","Note":"capital","Day":1}]')], "day int, cell string")
+    records = json_cells.unnest_json(feed, "cell", json_cells.infer_record_type(feed, "cell"), keep=["day"])
+    stored = output.table("records", records).first()
+    assert stored.asDict() == {"day": 7, "Day_2": 1, "Note": "capital", "note_2": "small"}
