@@ -59,8 +59,7 @@ def crosstab_rates(rows: DataFrame, down: str, across: str) -> DataFrame:
 
 def with_zero_cells(rates: DataFrame, down: str, across: str) -> DataFrame:
     """Complete :func:`crosstab_rates` to the whole cross table in long form."""
-    columns = F.lit(_distinct_values(rates, across)).cast(f"array<{dict(rates.dtypes)[across]}>")
-    cells = rates.select(down).distinct().withColumn(across, F.explode(columns))
+    cells = rates.select(down).distinct().crossJoin(rates.select(across).distinct())
     return cells.join(rates, [down, across], "left").fillna(0, ["pair_count", "pair_rate"])
 
 

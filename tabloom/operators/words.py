@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabloom.functions.arrays import bind
 from tabloom.functions.text import DIGIT, HAN, HIRAGANA, KATAKANA, LATIN, matches
 from tabloom.operators.joins import broadcast_if_small, lookup
 from tabloom.operators.reshape import fields
@@ -21,49 +22,67 @@ EVERYDAY_WORDS = """
     くもり みぞれ あられ ひょう もや にわか雨
 """.split()
 
-MAX_MINED_LENGTH = 12
+# The particles of one kana that follow a noun. The object marker を is never part of a longer word.
+CASE_PARTICLES = "はがにへとでのもや"
 
 _PHRASE = f"[{HAN}{HIRAGANA}]+"
 _PIECE = f"{_PHRASE}|{KATAKANA}+|{LATIN}+|{DIGIT}+"
 
 
 def mine_dictionary(rows: DataFrame, text: str, *, min_count: int = 2) -> DataFrame:
-    """A one-column table, ``word``, of the built-in words and the content words that recur in the texts.
+    """A one-column table, ``word``, of the built-in words and the content words seen at least ``min_count`` times.
 
-    A content word is a run of kanji with the kana after it, less the built-in words at its end.
+    A content word is a run of kanji with the kana after it, or a run of three or more kana after a particle or on its
+    own, less the built-in words at its end. It may be of any length.
     """
-    built_in = FUNCTION_WORDS + EVERYDAY_WORDS
-    any_built_in = f"(?:{'|'.join(built_in)})"
-    # Only the middle alternative captures; the others skip a built-in word and a run whose ending is not understood.
-    stem = f"{any_built_in}|({HAN}++{HIRAGANA}{{0,6}}?){any_built_in}{{0,6}}?(?!{HIRAGANA})|{HAN}++"
-    found = rows.select(F.explode(F.regexp_extract_all(text, F.lit(stem), 1)).alias("word"))
-    counts = found.where(F.length("word").between(1, MAX_MINED_LENGTH)).groupBy("word").count()
-    mined = counts.where((F.col("count") >= min_count) & ~F.col("word").isin(built_in)).select("word")
+    built_in = sorted({*FUNCTION_WORDS, *EVERYDAY_WORDS}, key=lambda word: (-len(word), word))
+    kana, particle = f"[{HIRAGANA}&&[^を]]", f"[{CASE_PARTICLES}]"
+    ending = f"(?:(?!を)(?:{'|'.join(built_in)}))*+(?!{kana})"
+    own_kana = f"(?:(?!{ending}){kana})"
+    content_word = f"{HAN}++(?:(?={particle}{own_kana}{{3}})|{own_kana}*+)|{own_kana}{{3,}}+"
+    skipped = [*(word for word in built_in if len(word) > 1), f"(?<=[{HAN}{KATAKANA}{LATIN}{DIGIT}]){particle}"]
+    pattern = F.lit(f"{'|'.join(skipped)}|({content_word})")
+    counts = rows.select(F.explode(F.regexp_extract_all(text, pattern, 1)).alias("word")).groupBy("word").count()
+    mined = counts.where((F.col("count") >= min_count) & ~F.col("word").isin("", *built_in)).select("word")
     return mined.union(small_table(rows.sparkSession, [(word,) for word in built_in], "word string"))
 
 
 def _next_character(state: Column, position: Column) -> Column:
-    """Extend the spaced text by a character. ``left`` counts down through a word, and is -1 in unknown text."""
-    inside_word = state["left"] > 0
-    kanji_after_kana = position["is_kanji"] & ~state["after_kanji"]
-    still_unknown = (state["left"] < 0) & (position["word_length"] == 0) & ~kanji_after_kana
+    """Extend the spaced text by a character. ``left`` counts down through a word, and is -1 in unknown text.
+
+    A word of one kana is as often a syllable of some unknown word, so it counts only beside something ``solid``: a
+    kanji, a longer word, or the end of the phrase.
+    """
+    here, inside_word = position["here"], state["left"] > 0
+    counts = here["solid"] | state["after_solid"] | position["before_solid"] | (here["character"] == "を")
+    word_length = F.when(counts, here["word_length"]).otherwise(0)
+    kanji_after_kana = here["is_kanji"] & ~state["after_kanji"]
+    still_unknown = (state["left"] < 0) & (word_length == 0) & ~kanji_after_kana
     gap = F.when(inside_word | still_unknown, "").otherwise(" ")
     return fields(
         {
-            "text": F.concat(state["text"], gap, position["character"]),
-            "left": F.when(inside_word, state["left"]).otherwise(position["word_length"]) - 1,
-            "after_kanji": position["is_kanji"],
+            "text": F.concat(state["text"], gap, here["character"]),
+            "left": F.when(inside_word, state["left"]).otherwise(word_length) - 1,
+            "after_kanji": here["is_kanji"],
+            "after_solid": inside_word | here["solid"],
         }
     )
 
 
+def _with_lookahead(positions: Column) -> Column:
+    def look(here: Column, place: Column) -> Column:
+        return fields({"here": here, "before_solid": F.coalesce(F.get(positions, place + 1)["solid"], F.lit(True))})
+
+    return F.transform(positions, look)
+
+
 def _split_phrases(phrases: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Space each ``(phrase_id, piece)``: look up what starts at every position, then walk from the left."""
-    longest = dictionary.agg(F.max(F.length("word"))).first()[0] or 1
-    windows = F.regexp_extract_all("piece", F.lit(f"(?=(.{{1,{longest}}}))"), 1)
+    lengths = sorted({1, *dictionary.agg(F.collect_set(F.length("word"))).first()[0]} - {0})
+    windows = F.regexp_extract_all("piece", F.lit(f"(?=(.{{1,{lengths[-1]}}}))"), 1)
     candidates = (
         phrases.select("phrase_id", F.posexplode(windows).alias("start", "ahead"))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("ahead"))))
+        .withColumn("length", F.explode(F.filter(F.lit(lengths), lambda length: length <= F.length("ahead"))))
         .withColumns({"character": F.left("ahead", F.lit(1)), "candidate": F.left("ahead", "length")})
     )
     positions = (
@@ -73,10 +92,11 @@ def _split_phrases(phrases: DataFrame, dictionary: DataFrame) -> DataFrame:
         # The pattern also stops in the middle of a character that takes two UTF-16 units.
         .where(F.col("character").rlike(_PHRASE))
         .withColumn("is_kanji", F.col("character").rlike(HAN))
+        .withColumn("solid", F.col("is_kanji") | (F.col("word_length") > 1))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("start", "character", "word_length", "is_kanji")))
-    start = fields({"text": F.lit(""), "left": F.lit(0), "after_kanji": F.lit(False)})
-    spaced = F.ltrim(F.aggregate(in_order, start, _next_character)["text"])
+    in_order = F.sort_array(F.collect_list(F.struct("start", "character", "word_length", "is_kanji", "solid")))
+    start = fields({"text": F.lit(""), "left": F.lit(0), "after_kanji": F.lit(False), "after_solid": F.lit(False)})
+    spaced = F.ltrim(F.aggregate(bind(in_order, _with_lookahead), start, _next_character)["text"])
     return positions.groupBy("phrase_id").agg(spaced.alias("spaced"))
 
 

@@ -28,18 +28,24 @@ def remark_segments(spark: SparkSession, input_dir: str) -> DataFrame:
 
 @job
 def remark_dictionary_words(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, dictionary: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    dictionary: str | None = None,
+    min_count: int = 2,
 ) -> DataFrame:
     """Split each remark into dictionary words, separated by blanks.
 
-    ``dictionary`` is the path of a table with one column, ``word``. Without it, a dictionary is mined from the
-    remarks themselves and written to ``dictionary.parquet``, where it can be inspected and extended.
+    ``dictionary`` is the path of a table with one column, ``word``. Without it, the words that the remarks hold at
+    least ``min_count`` times are written to ``dictionary.parquet``, where it can be inspected and extended.
     """
     readings = read_table(spark, input_dir, "weather_log")
     if dictionary:
         words = load_table(spark, dictionary, "word string")
     else:
-        words = OutputFolder(spark, output_dir).table("dictionary.parquet", mine_dictionary(readings, "remark"))
+        mined = mine_dictionary(readings, "remark", min_count=min_count)
+        words = OutputFolder(spark, output_dir).table("dictionary.parquet", mined)
     return _spaced(split_words(readings, ID, "remark", words), "words")
 
 
@@ -53,9 +59,14 @@ def remark_bag_of_words(spark: SparkSession, input_dir: str, output_dir: str | N
 
 @job
 def remark_word_counts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, dictionary: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    dictionary: str | None = None,
+    min_count: int = 2,
 ) -> DataFrame:
     """Count each remark's dictionary words of two or more characters. The vocabulary is kept as ``remark_words``."""
     output = OutputFolder(spark, output_dir)
-    spaced = stage(remark_dictionary_words(spark, input_dir, output.root, dictionary=dictionary))
+    spaced = stage(remark_dictionary_words(spark, input_dir, output.root, dictionary=dictionary, min_count=min_count))
     return output.model("remark_words", BagOfWords(ID, "segmented").fit(spaced)).transform(spaced)

@@ -21,6 +21,11 @@ def test_cross_tables_have_zeros_and_no_null_keys(pairs):
     assert_rows(long, [("f", "C", 1, 1.0), ("f", "S", 0, 0.0), ("m", "C", 1, 1 / 3), ("m", "S", 2, 2 / 3)])
 
 
+def test_the_long_cross_table_has_no_limit_on_its_values(spark):
+    rates = reshape.crosstab_rates(spark.range(10_001).selectExpr("id % 2 AS sex", "id AS port"), "sex", "port")
+    assert reshape.with_zero_cells(rates, "sex", "port").count() == 20_002
+
+
 def test_columns_named_from_data_must_be_few_and_distinct(spark, table):
     rows = table([("f", "c"), ("f", "C"), ("f", "C")], "sex string, port string")
     wide = reshape.crosstab_counts(rows, "sex", "port")

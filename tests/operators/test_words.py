@@ -31,6 +31,17 @@ def test_recurring_content_words_are_mined_with_their_endings(table, split):
     assert split(texts) == ["黒い 雲 が 広がっ た", "黒い 煙 も 広がっ た", "雲 は 細かい あられ の あと です", "細かい 雨"]
 
 
+def test_recurring_long_words_and_kana_words_are_mined_whole(table, split):
+    texts = ["国立研究開発法人情報通信機構に本がたくさんあります", "たくさんの人と国立研究開発法人情報通信機構"]
+    mined = {word for (word,) in mine_dictionary(table(zip(texts), "text string"), "text").collect()}
+    assert mined - {*FUNCTION_WORDS, *EVERYDAY_WORDS} == {"国立研究開発法人情報通信機構", "たくさん"}
+    assert split(texts) == ["国立研究開発法人情報通信機構 に 本 が たくさん あります", "たくさん の 人 と 国立研究開発法人情報通信機構"]
+
+
+def test_particles_do_not_cut_an_unknown_kana_word_apart(split):
+    assert split(["はがきを読む", "予報によると"]) == ["はがき を 読む", "予報 に よる と"]
+
+
 def test_a_long_text_is_split_to_its_end(split):
     assert split(["雨が" * 3000 + "やむ"], ["雨", "が"]) == ["雨 が " * 3000 + "やむ"]
 
