@@ -29,12 +29,10 @@ class TermCounts(SavedModel):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         terms = dataset.select(self.document_id, F.explode(_TOKENISERS[self.tokeniser](F.col(self.text))).alias("term"))
-        return (
-            self.vocabulary.attach(terms, {"entry": ("term", F.col("term"))})
-            .where(F.col("entry").isNotNull())
-            .groupBy(self.document_id, "term", F.col("entry.code").alias("term_index"))
-            .agg(F.count("*").alias("term_count"))
-        )
+        # Counting comes first. A grouping after the join would need its partitions whole, and keep a hot term unsplit.
+        counts = terms.groupBy(self.document_id, "term").agg(F.count("*").alias("term_count"))
+        known = self.vocabulary.attach(counts, {"entry": ("term", F.col("term"))}).where(F.col("entry").isNotNull())
+        return known.select(self.document_id, "term", F.col("entry.code").alias("term_index"), "term_count")
 
     def vectors(self, documents: DataFrame, output: str) -> DataFrame:
         """Add the same counts as one sparse MLlib vector per document."""
