@@ -15,7 +15,7 @@ from tabloom.operators.aggregate import group_stats
 from tabloom.operators.profile import per_column
 from tabloom.operators.reshape import melt
 from tabloom.operators.series import SUMMARY_SLICE_ROWS, SlicedSeries
-from tabloom.sources.storage import stage
+from tabloom.sources.storage import Stager, stage
 from tabloom.sources.tables import small_table
 
 MODEL = "model_name"
@@ -67,9 +67,9 @@ def _area(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def roc_auc(rows: DataFrame, label: str, score: str, keys: Sequence[str] = ()) -> DataFrame:
+def roc_auc(rows: DataFrame, label: str, score: str, keys: Sequence[str] = (), keep: Stager = stage) -> DataFrame:
     """The exact area under the ROC curve per key. Ties count half, and a group with one class gets null."""
-    counts = stage(_class_counts(rows, label, [*keys, score]))
+    counts = keep(_class_counts(rows, label, [*keys, score]))
     series = SlicedSeries.of(counts, [score], keys, min_slice_rows=SUMMARY_SLICE_ROWS)
     return _area(series.running_sum(F.col("zeros"), "zeros_through").to_frame(), keys)
 

@@ -22,6 +22,14 @@ def task_count(spark: SparkSession, n_rows: int, *, min_rows: int, max_rows: int
     return max(1, min(spark.sparkContext.defaultParallelism, n_rows // min_rows), math.ceil(n_rows / max_rows))
 
 
+def shard_count(n_rows: int, *, min_rows: int, max_rows: int) -> int:
+    """A number of training shards that grows along with their size, from ``min_rows`` each up to ``max_rows``.
+
+    It follows from the rows alone, so that a model does not depend on the cluster that fits it.
+    """
+    return max(1, math.isqrt(n_rows // min_rows), math.ceil(n_rows / max_rows))
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows, each with its number of copies."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))

@@ -34,6 +34,24 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since 1970."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, as Spark reports it."""
     file_system, location = _locate(spark, path)
@@ -138,3 +156,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Like :func:`stage`, for rows whose partitions and order must stay exactly as they are."""
     _scratch_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+class Checkpoint:
+    """A :func:`checkpoint` for loops, which remove each one's files once the next is written."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = checkpoint(rows)
+        self._own_folder = self.rows._jdf.logicalPlan().rdd().getCheckpointFile().get()
+
+    def release(self) -> None:
+        """Remove the files that this checkpoint wrote. Its rows cannot be read afterwards."""
+        file_system, location = _locate(self.rows.sparkSession, self._own_folder)
+        file_system.delete(location, True)
