@@ -5,6 +5,7 @@ MLlib. A logistic curve then turns margins into probabilities (Platt, 1999).
 """
 
 import json
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ _CALIBRATION_COST = 100.0
 
 _WAVES = "array<struct<frequency: array<double>, phase: double, amplitude: double>>"
 
+log = logging.getLogger(__name__)
+
 
 def _wave_values(features: Sequence[str], waves: Sequence[dict]) -> Column:
     """The array of ``amplitude * cos(frequency . x + phase)`` over the waves."""
@@ -50,6 +53,7 @@ class KernelSvmModel(SavedModel):
     labels: Sequence[str]
     waves: Sequence[dict]
     calibration: LinearModel
+    converged: bool
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         margins = dataset.withColumn("_margin", _margin(self.features, self.waves))
@@ -58,41 +62,48 @@ class KernelSvmModel(SavedModel):
 
 @dataclass(eq=False)
 class KernelSvm(Learner):
-    """The kernel is ``exp(-gamma * distance ** 2)``; by default gamma is 1 / (features x variance of all inputs)."""
+    """The kernel is ``exp(-gamma * distance ** 2)``; by default gamma is 1 / (features x variance of all inputs).
+
+    The solver runs until its objective changes by less than the share ``tolerance``. If ``max_iterations`` come first,
+    a warning is logged and the model says that it has not ``converged``.
+    """
 
     features: Sequence[str]
     label: str
     cost: float = 1.0
     gamma: float | None = None
     n_waves: int = 128
-    max_iterations: int = 50
+    tolerance: float = 1e-4
+    max_iterations: int = 10_000
     seed: int = SEED
 
     def _fit(self, dataset: DataFrame) -> KernelSvmModel:
         examples = weighted_examples(dataset, self.features, self.label)
-        waves = self._fit_waves(examples)
+        waves, converged = self._fit_waves(examples)
+        if not converged:
+            log.warning("The support-vector solver has not converged after %d iterations", self.max_iterations)
         margins = examples.withColumn("_margin", _margin(self.features, waves))
         calibration = fit_logistic(margins, ["_margin"], self.label, _CALIBRATION_COST)
-        return KernelSvmModel(self.features, [self.label], waves, calibration)
+        return KernelSvmModel(self.features, [self.label], waves, calibration, converged)
 
-    def _fit_waves(self, examples: DataFrame) -> list[dict]:
+    def _fit_waves(self, examples: DataFrame) -> tuple[list[dict], bool]:
         cells = examples.withColumn("_x", F.explode(F.array(*self.features)))
         weight, x = F.col(COPIES), F.col("_x")
         n_classes, n_cells, total, squares = cells.agg(
             F.count_distinct(self.label), F.sum(weight), F.sum(weight * x), F.sum(weight * x * x)
         ).first()
         if n_classes < 2:
-            return []
+            return [], True
         variance = squares / n_cells - (total / n_cells) ** 2
         waves = self._draw_waves(self.gamma or (1 / (len(self.features) * variance) if variance > 0 else 1.0))
 
         penalty = len(self.features) / (self.cost * n_cells)
-        machine = LinearSVC(
-            labelCol=self.label, weightCol=COPIES, regParam=penalty, standardization=False, maxIter=self.max_iterations
-        )
+        machine = LinearSVC(labelCol=self.label, weightCol=COPIES, regParam=penalty, standardization=False)
+        machine.setTol(self.tolerance).setMaxIter(self.max_iterations)
         fitted = machine.fit(examples.withColumn("features", array_to_vector(_wave_values(self.features, waves))))
         weights = fitted.coefficients.toArray().tolist()
-        return [wave | {"amplitude": wave["amplitude"] * weight} for wave, weight in zip(waves, weights)]
+        weighted = [wave | {"amplitude": wave["amplitude"] * weight} for wave, weight in zip(waves, weights)]
+        return weighted, fitted.summary().totalIterations < self.max_iterations
 
     def _draw_waves(self, gamma: float) -> list[dict]:
         random = np.random.default_rng(self.seed)

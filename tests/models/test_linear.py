@@ -41,7 +41,8 @@ def test_the_kernel_parts_a_disc_from_its_surroundings(table, output):
     points = np.random.default_rng(6).uniform(-1, 1, (500, 2))
     rows = [(a, b, int(a * a + b * b < 0.5), "train" if place % 4 else "valid") for place, (a, b) in enumerate(points)]
     rows = table(rows, SCHEMA)
-    model = output.model("svm", KernelSvm(["a", "b"], "y", max_iterations=15).fit(rows))
+    model = output.model("svm", KernelSvm(["a", "b"], "y").fit(rows))
+    assert model.converged and not KernelSvm(["a", "b"], "y", max_iterations=2).fit(rows).converged
     train, valid = (part for _, part in model.transform(rows).toPandas().groupby("fold_role"))
     assert pairwise_auc(valid.y, valid.y_pred) > 0.98
     assert train.y_pred.mean() == pytest.approx(train.y.mean(), abs=1e-3)
