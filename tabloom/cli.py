@@ -4,33 +4,42 @@ import argparse
 import datetime
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args
 
+from pyspark.sql import DataFrame
+
 from tabloom.models.store import Mode
 from tabloom.plans import all_jobs
 from tabloom.session import build_session
 from tabloom.sources.outputs import OutputFolder
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 # The keyword options that a job may have.
 _OPTIONS = {
     "mode": {"choices": get_args(Mode), "help": "fit every model, only the unsaved ones, or none"},
     "folds": {"type": int, "nargs": "+", "help": "the folds to run"},
-    "live": {"action": "store_true", "help": "the input table is a folder that keeps receiving files"},
+    "model_dir": {"help": "the output folder of the run that saved the models"},
+    "tree_dir": {"help": "the output folder of the tree forecast"},
+    "network_dir": {"help": "the output folder of the network forecast"},
+    "batch_bytes": {"type": int, "help": "the most input that one batch of a stream takes"},
     "day": {"type": datetime.date.fromisoformat, "help": "the as-of day to replay, as yyyy-mm-dd"},
     "horizon": {"help": "the month to forecast, as yyyy-mm"},
     "infer": {"action": "store_true", "help": "infer the column types instead of using the known schema"},
     "narrow": {"action": "store_true", "help": "shrink integer columns to the smallest type that holds them"},
     "n_trials": {"type": int, "help": "the number of settings to try"},
     "dictionary": {"help": "a CSV or Parquet table with one column, word"},
+    "min_count": {"type": int, "help": "how often a word must occur to enter the mined dictionary"},
+    "tokenizer": {"help": "a tokenizer.json file"},
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """One sub-command per job, with the options that its function takes."""
     parser = argparse.ArgumentParser(prog="tabloom", description="Tabular features, validation and scoring on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         summary = inspect.getdoc(function)
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.add_argument("input_dir", help="the folder that holds the input tables")
@@ -42,11 +51,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run one job, and store its main result as ``JOB.parquet`` in the output folder."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, input_dir, output_dir = options.pop("job"), options.pop("input_dir"), options.pop("output_dir")
-    function = all_jobs()[name]
+    function = (jobs or all_jobs())[name]
     if "output_dir" in inspect.signature(function).parameters:
         options["output_dir"] = output_dir
 

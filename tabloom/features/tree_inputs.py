@@ -1,23 +1,28 @@
 """Make any feature table fit for MLlib's trees, which accept neither missing values nor many categories.
 
-A category becomes the mean label of its training rows, so one threshold can part the low categories from the high
-ones however many there are. A missing number becomes a value below all others, which a tree can split off.
+A category becomes the smoothed mean label of its training rows, so one threshold can part the low categories from
+the high ones however many there are. A missing number becomes a value below all others, which a tree can split off.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabloom.features.base import Learner, SavedModel
+from tabloom.features.base import SavedModel
 from tabloom.features.categories import CategoryTable
-from tabloom.operators.columns import categorical_columns, quoted
-from tabloom.operators.reshape import melt
+from tabloom.functions.keys import seeded_hash
+from tabloom.operators.columns import categorical_columns, named, quoted
+from tabloom.operators.reshape import fields, melt
+from tabloom.operators.splits import is_train
 
 # Close to the greatest 32-bit float.
 EXTREME = 3e38
+# A category's mean is drawn toward the overall one as if it had so many more rows of that value.
+PRIOR_ROWS = 10
+ENCODING_PARTS = 5
 
 
 def _category(name: str) -> Column:
@@ -37,7 +42,7 @@ def _float_array(values: Iterable[str]) -> Column:
 
 @dataclass(eq=False)
 class TreeInputs(SavedModel):
-    """A fitted :class:`TreeInputEncoder`. It adds the array :attr:`columns`, from which :meth:`vector` picks."""
+    """A fitted encoding. It adds the array :attr:`columns`, from which :meth:`vector` picks."""
 
     numeric: Sequence[str]
     categorical: Sequence[str]
@@ -59,7 +64,11 @@ class TreeInputs(SavedModel):
         return array_to_vector(F.concat("_numbers", f"_categories_{label}"))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        means = {f"_means{place}": (name, _category(name)) for place, name in enumerate(self.categorical)}
+        return self.encode(dataset, _category)
+
+    def encode(self, dataset: DataFrame, key_of: Callable[[str], Column]) -> DataFrame:
+        """Add the :attr:`columns`, looking each category up under the key that the function gives for its column."""
+        means = {f"_means{place}": (name, key_of(name)) for place, name in enumerate(self.categorical)}
         rows = self.category_means.attach(dataset, means) if means else dataset
         inputs = [_float_array(map(quoted, self.numeric))]
         for label, overall in self.label_means.items():
@@ -67,28 +76,42 @@ class TreeInputs(SavedModel):
         return rows.withColumns(dict(zip(self.columns, inputs))).drop(*means)
 
 
-@dataclass(eq=False)
-class TreeInputEncoder(Learner):
-    """Learns the mean of every label per category of the text features and of those marked as categorical.
+def _smoothed_mean(label: str, overall: float) -> Column:
+    """On the sums per category and part: the mean over the other parts, or over all where the part is null."""
 
-    A category with fewer than ``min_category_rows`` labels would give them away, so it counts as unseen and gets the
-    overall mean.
-    """
+    def of_others(total: Column) -> Column:
+        own, is_whole = F.zeroifnull(total), F.col("_part").isNull()
+        whole = F.max(F.when(is_whole, own)).over(Window.partitionBy("column_name", "value"))
+        return F.when(is_whole, whole).otherwise(whole - own)
+
+    return (of_others(F.col(label)["total"]) + PRIOR_ROWS * overall) / (of_others(F.col(label)["n"]) + PRIOR_ROWS)
 
-    features: Sequence[str]
-    labels: Sequence[str]
-    min_category_rows: int = 20
-
-    def _fit(self, dataset: DataFrame) -> TreeInputs:
-        overall = dataset.agg(*map(F.avg, self.labels)).first()
-        label_means = {label: mean or 0.0 for label, mean in zip(self.labels, overall)}
-        categorical = [name for name in categorical_columns(dataset) if name in self.features]
-        numeric = [name for name in self.features if name not in categorical]
-        if not categorical:
-            return TreeInputs(numeric, [], label_means, None)
-
-        categories = dataset.select(*self.labels, *[_category(name).alias(name) for name in categorical])
-        means = [F.when(F.count(label) >= self.min_category_rows, F.avg(label)).alias(label) for label in self.labels]
-        entries = melt(categories, self.labels, categorical, "column_name", "value").groupBy("column_name", "value")
-        frequent = entries.agg(*means).dropna(how="all", subset=list(self.labels))
-        return TreeInputs(numeric, categorical, label_means, CategoryTable.of(frequent))
+
+def encode_for_training(
+    rows: DataFrame, features: Sequence[str], labels: Sequence[str], seed: int, *, robust: bool = False
+) -> tuple[TreeInputs, DataFrame]:
+    """Learn the encoding of the text features, and of those marked as categorical, and apply it to the same rows.
+
+    Only ``train`` rows are learned from. Each of them falls into one of a few parts, by a hash of all its columns, so
+    the rows should carry their ids. It is encoded from the other parts, and thus never from its own label.
+    ``robust`` takes the means on a logarithmic scale, where they order skewed categories more as their medians do.
+    """
+    part = F.when(is_train(), F.pmod(seeded_hash(seed, *map(named, rows.columns)), F.lit(ENCODING_PARTS)))
+    train = rows.where(is_train()).withColumns({"_part": part} | {label: F.asinh(label) for label in labels if robust})
+    label_means = {label: mean or 0.0 for label, mean in zip(labels, train.agg(*map(F.avg, labels)).first())}
+    categorical = [name for name in categorical_columns(rows) if name in features]
+    inputs = TreeInputs([name for name in features if name not in categorical], categorical, label_means, None)
+    if not categorical:
+        return inputs, inputs.transform(rows)
+
+    categories = train.select("_part", *labels, *[_category(name).alias(name) for name in categorical])
+    keys = ["column_name", "value", "_part"]
+    groups = melt(categories, ["_part", *labels], categorical, *keys[:2]).groupingSets([keys, keys[:2]], *keys)
+    sums = groups.agg(*[fields({"total": F.sum(label), "n": F.count(label)}).alias(label) for label in labels])
+    means = sums.withColumns({label: _smoothed_mean(label, overall) for label, overall in label_means.items()})
+    by_part = CategoryTable.of(means.withColumn("value", F.concat_ws("", "_part", "value")))
+    whole = CategoryTable.of(by_part.entries.where(F.col("_part").isNull()).drop("_part"))
+
+    out_of_part = replace(inputs, category_means=by_part)
+    encoded = out_of_part.encode(rows.withColumn("_part", part), lambda name: F.concat_ws("", "_part", _category(name)))
+    return replace(inputs, category_means=whole), encoded.drop("_part")

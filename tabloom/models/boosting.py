@@ -1,44 +1,52 @@
-"""Gradient-boosted trees on MLlib, for tables with missing values, many categories and several labels."""
+"""Gradient boosting of MLlib's trees, for tables with missing values, many categories and several labels.
 
+MLlib's own booster cannot continue a fit, has no patience, gives its first tree full weight whatever the rate, and
+scans the rows once per level of every tree. So the trees come from its forest learner, which grows several in the same
+scans. A pass fits such a forest to the current gradient, gives each leaf the best step for the loss times the rate
+(Friedman, 2001), and measures the validation rows after every single tree.
+"""
+
+import json
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Literal, Self
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+import numpy as np
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.concurrency import side_by_side
-from tabloom.features.base import Learner, SavedModel
-from tabloom.features.tree_inputs import TreeInputEncoder, TreeInputs
+from tabloom.features.base import Learner, Saved, SavedModel
+from tabloom.features.tree_inputs import TreeInputs, encode_for_training
 from tabloom.models import prediction_of
-from tabloom.operators.partitioning import COPIES, count_copies, deal, task_count
+from tabloom.models.objectives import OBJECTIVES
+from tabloom.operators.columns import quoted
+from tabloom.operators.metrics import roc_auc
+from tabloom.operators.partitioning import count_copies, deal, shard_count
 from tabloom.operators.splits import ROLE, SEED, VALID, is_train, is_valid
-from tabloom.sources.storage import checkpoint
-
-Booster = GBTClassificationModel | GBTRegressionModel
+from tabloom.sources.storage import Checkpoint, scratch_tables
 
-# Every level of every tree is a Spark job, so tasks must be large enough to be worth scheduling.
+# Every level of a forest is a Spark job, so tasks must be large enough to be worth scheduling.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 50_000, 1_000_000
-# A row with more copies is held as this many, weighted to the same total. The loss is unchanged, and with few features
-# the work per tree stops growing with the table. Enough copies remain for bagging and for the least leaf size.
-MAX_COPIES = 256
-MAX_FITS_AT_ONCE = 12
+MAX_FITS_AT_ONCE = 4
+# Without validation rows nothing can tell when to stop.
+UNWATCHED_TREES = 100
+# The role of the training rows as the finished model will see them, with categories encoded from all parts.
+RESCORED = "rescored"
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """How trees are grown.
 
-    Trees grow level by level, to the greatest depth that keeps within ``num_leaves``. Growth stops once the last
-    ``patience`` trees have lowered the validation loss by less than the share ``min_gain * learning_rate`` each.
-    A patience of 1 is MLlib's own rule and the cheapest; more rides out flat steps, as heavily tied labels cause.
+    Trees grow level by level, to the greatest depth that keeps within ``num_leaves``. The ``trees_per_pass`` share one
+    gradient and differ by their samples of rows and features; 1 gives classic boosting, at many more scans.
 
-    Under the ``absolute`` objective a tree moves a prediction by at most the learning rate, which on skewed labels
-    would take thousands of trees. It is therefore fitted to ``asinh(label)``. A rising transform leaves the median,
-    which is what absolute error seeks, in its place.
+    Growth stops after ``patience`` trees without a new best of the validation measure ``stop_on``, where any gain
+    counts, and the trees up to the best one are kept. ``trace_training`` also measures the training rows.
     """
 
     objective: Literal["binary", "absolute", "squared"]
@@ -46,127 +54,224 @@ class BoostingSettings:
     num_leaves: int = 32
     max_trees: int = 1000
     min_data_in_leaf: int = 20
-    bagging_fraction: float = 1.0
-    feature_fraction: float = 1.0
+    bagging_fraction: float = 0.6
+    feature_fraction: float = 0.8
     max_bins: int = 32
-    patience: int = 1
-    min_gain: float = 0.02
+    trees_per_pass: int = 10
+    patience: int = 15
+    stop_on: Literal["error", "auc"] = "error"
+    trace_training: bool = False
     seed: int = SEED
 
-    def estimator(self, label: str) -> GBTClassifier | GBTRegressor:
-        """The MLlib estimator with these settings, without early stopping."""
-        if self.objective == "binary":
-            estimator = GBTClassifier(predictionCol="").setRawPredictionCol("").setProbabilityCol("_score")
-        else:
-            estimator = GBTRegressor(lossType=self.objective, predictionCol="_score")
-        return estimator.setParams(
-            featuresCol="_features",
-            labelCol=label,
-            weightCol="_weight",
-            stepSize=self.learning_rate,
+    def forest(self, n_grown: int) -> RandomForestRegressor:
+        """The MLlib estimator for the pass that follows so many trees."""
+        return RandomForestRegressor(
+            predictionCol="",
+            numTrees=min(self.trees_per_pass, self.max_trees - n_grown),
             maxDepth=self.num_leaves.bit_length() - 1,
-            maxIter=self.max_trees,
             minInstancesPerNode=self.min_data_in_leaf,
+            bootstrap=False,
             subsamplingRate=self.bagging_fraction,
             featureSubsetStrategy=str(float(self.feature_fraction)),
             maxBins=self.max_bins,
-            validationTol=self.min_gain * self.learning_rate,
-            seed=self.seed,
+            seed=self.seed + n_grown,
         )
 
 
+def _steps_sql(leaves: str, leaf_steps: Sequence[Sequence[float]]) -> str:
+    """From an array with a row's leaf in each tree to the array of those leaves' steps."""
+    table = f"from_json('{json.dumps(leaf_steps)}', 'array<array<double>>')"
+    return f"zip_with({leaves}, {table}, (leaf, of_tree) -> of_tree[int(leaf)])"
+
+
+def _sum_sql(start: str, steps: str) -> str:
+    return f"aggregate({steps}, {start}, (total, step) -> total + step)"
+
+
+@dataclass(eq=False)
+class Booster(Saved):
+    """Trees that sort a row into leaves, the step of each leaf, and what was measured after every tree that was grown.
+
+    ``curves`` has keys such as ``valid_error`` and ``rescored_auc``, and runs on past the trees that were kept.
+    """
+
+    objective: str
+    start: float
+    trees: GBTRegressionModel
+    leaf_steps: Sequence[Sequence[float]]
+    curves: Mapping[str, Sequence[float | None]]
+
+    def score(self, examples: DataFrame, output: str) -> DataFrame:
+        """Replace the vectors in ``_features`` by the prediction: a probability of 1, or a value of the label."""
+        margin = F.expr(_sum_sql(f"{self.start!r}D", _steps_sql("_leaves", self.leaf_steps)))
+        leaves = self.trees.transform(examples).withColumn("_leaves", vector_to_array("_leaves"))
+        prediction = 1 / (1 + F.exp(-margin)) if self.objective == "binary" else margin
+        return leaves.withColumn(output, prediction).drop("_features", "_leaves")
+
+    def trace(self, measure: str) -> list[tuple[int, float | None, float | None, bool]]:
+        """For each number of trees: the training and validation value of a measure, and whether it is the one kept."""
+        train = self.curves[f"{RESCORED}_{measure}"]
+        valid = self.curves.get(f"{VALID}_{measure}", [None] * len(train))
+        return [(n, *values, n == len(self.leaf_steps)) for n, values in enumerate(zip(train, valid), start=1)]
+
+
+@dataclass(eq=False)
+class Growth:
+    """A booster while it grows. ``margin`` is the SQL for its prediction so far, on the rows of the current pass."""
+
+    label: str
+    settings: BoostingSettings
+    keeps_trees: bool = True
+    start: float = 0.0
+    margin: str = "0D"
+    forests: list[RandomForestRegressionModel] = field(default_factory=list)
+    leaf_steps: list[list[float]] = field(default_factory=list)
+    curves: dict[str, list[float | None]] = field(default_factory=dict)
+
+    def best_and_last(self) -> tuple[int, int]:
+        """The best number of trees so far, and the number at which growth ends unless a better one comes first."""
+        settings = self.settings
+        watched = self.curves.get(f"{VALID}_{settings.stop_on}")
+        if watched is None:
+            return (min(UNWATCHED_TREES, settings.max_trees),) * 2
+        errors, best = [-(auc or 0.0) for auc in watched] if settings.stop_on == "auc" else watched, 1
+        for n_trees, error in enumerate(errors, start=1):
+            if n_trees <= best + settings.patience and error < errors[best - 1]:
+                best = n_trees
+        return best, min(best + settings.patience, settings.max_trees)
+
+    def booster(self) -> Booster:
+        """The trees up to the best one. MLlib offers the constructor that joins them on the JVM side only."""
+        (best, last), jvm, first = self.best_and_last(), SparkSession.active()._jvm, self.forests[0]
+        package = jvm.org.apache.spark.ml.regression
+        kept = [tree for forest in self.forests for tree in forest._java_obj.trees()][:best]
+        trees = first._new_java_array(kept, package.DecisionTreeRegressionModel)
+        weights = first._new_java_array([1.0] * best, jvm.double)
+        joined = GBTRegressionModel(package.GBTRegressionModel(first.uid, trees, weights, first.numFeatures))
+        joined.setFeaturesCol("_features").setLeafCol("_leaves").setPredictionCol("")
+        curves = {name: values[:last] for name, values in self.curves.items()}
+        return Booster(self.settings.objective, self.start, joined, self.leaf_steps[:best], curves)
+
+
+def _stacked(rows: DataFrame, growths: Sequence[Growth], **columns: Sequence[str]) -> DataFrame:
+    """Each row once per growth whose label it has, as ``fit``, with ``label`` and that growth's SQL for each column."""
+    labels = [f"double({quoted(growth.label)})" for growth in growths]
+    values = zip(map(str, range(len(growths))), labels, *columns.values())
+    stack = f"stack({len(growths)}, {', '.join(map(', '.join, values))}) AS (fit, label, {', '.join(columns)})"
+    return rows.selectExpr(ROLE, stack).where("label IS NOT NULL")
+
+
 @dataclass(frozen=True)
 class TreeData:
-    """One fold's encoded rows, checkpointed once for all the labels and settings that are fitted on them."""
+    """One fold's encoded rows, in an arrangement that depends on their values and the seed alone."""
 
     inputs: TreeInputs
     rows: DataFrame
-    n_tasks: int
     n_train: Mapping[str, int]
     n_valid: Mapping[str, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, features: Sequence[str], labels: Sequence[str], seed: int) -> Self:
+    def of(cls, rows: DataFrame, features: Sequence[str], labels: Sequence[str], settings: BoostingSettings) -> Self:
         """Fit the input encoding on the training rows and apply it to all."""
-        inputs = TreeInputEncoder(features, labels).fit(rows.where(is_train()))
 
         def labelled(part: Column) -> Column:
             return F.struct(*[F.count(F.when(part, F.col(label))).alias(label) for label in labels])
 
-        n_distinct = F.approx_count_distinct(F.xxhash64(ROLE, *features, *labels), rsd=0.2)
-        n_held = F.least(F.count("*"), n_distinct * MAX_COPIES)
-        n_rows, n_train, n_valid = rows.agg(n_held, labelled(is_train()), labelled(is_valid())).first()
-        n_tasks = task_count(rows.sparkSession, n_rows, min_rows=MIN_TASK_ROWS, max_rows=MAX_TASK_ROWS)
-
-        counted = count_copies(inputs.transform(rows).select(ROLE, *labels, *inputs.columns))
-        held = F.least(COPIES, F.lit(MAX_COPIES))
-        dealt = deal(counted.withColumns({"_weight": F.col(COPIES) / held, COPIES: held}), n_tasks, seed)
-        return cls(inputs, checkpoint(dealt), n_tasks, n_train.asDict(), n_valid.asDict())
-
-    @property
-    def fits_at_once(self) -> int:
-        """Enough fits to keep the cores busy between jobs. Each caches the rows anew, so more only cost memory."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return max(1, min(int(1.5 * cores / self.n_tasks), MAX_FITS_AT_ONCE))
-
-    def examples(self, label: str) -> DataFrame:
-        """The rows that have this label, with their feature vectors."""
-        features = self.inputs.vector(label).alias("_features")
-        return self.rows.dropna(subset=[label]).select(ROLE, label, "_weight", features)
-
-    def grow(self, label: str, settings: BoostingSettings) -> Booster:
-        """Add trees until the loss on the validation rows stalls; without such rows, until the training loss does."""
-        if settings.patience > 1:
-            booster, errors = self.grow_past_best(label, settings)
-            return first_trees(booster, errors.index(min(errors)) + 1)
-        examples = self.examples(label)
-        if not self.n_valid[label]:
-            examples = examples.union(examples.withColumn(ROLE, F.lit(VALID)))
-        estimator = settings.estimator(label).setValidationIndicatorCol("_held_out")
-        return estimator.fit(examples.withColumn("_held_out", is_valid()))
-
-    def grow_past_best(self, label: str, settings: BoostingSettings) -> tuple[Booster, list[float]]:
-        """All trees grown until the patience ran out, and the validation error after each.
-
-        MLlib cannot continue a fit, so one that ends while still gaining is repeated with twice the trees.
+        n_rows, n_train, n_valid = rows.agg(F.count("*"), labelled(is_train()), labelled(is_valid())).first()
+        robust = settings.objective == "absolute"
+        inputs, encoded = encode_for_training(rows, features, labels, settings.seed, robust=robust)
+        if settings.trace_training:
+            encoded = encoded.unionByName(inputs.transform(rows.where(is_train())).withColumn(ROLE, F.lit(RESCORED)))
+        n_tasks = shard_count(n_rows, min_rows=MIN_TASK_ROWS, max_rows=MAX_TASK_ROWS)
+        dealt = deal(count_copies(encoded.select(ROLE, *labels, *inputs.columns)), n_tasks, settings.seed)
+        return cls(inputs, dealt, n_train.asDict(), n_valid.asDict())
+
+    def grow(self, growths: Sequence[Growth]) -> None:
+        """Grow boosters of one objective until each has stopped. Only their forests are fitted apart.
+
+        Every pass checkpoints the rows with their margins, so a lost executor costs at most that pass.
         """
-        train = self.examples(label).where(is_train())
-        valid = self.examples(label).where(is_valid()) if self.n_valid[label] else train
-        least_gain = settings.patience * settings.min_gain * settings.learning_rate
-        n_trees = 4 * settings.patience
-        while True:
-            booster = settings.estimator(label).setMaxIter(min(n_trees, settings.max_trees)).fit(train)
-            errors = errors_by_tree(booster, valid)
-            if n_trees >= settings.max_trees or min(errors) >= (1 - least_gain) * min(errors[: -settings.patience]):
-                return booster, errors
-            n_trees *= 2
-
-
-def errors_by_tree(booster: Booster, examples: DataFrame) -> list[float]:
-    """A classifier's log loss, or a regressor's mean absolute error, after each of its trees. One pass finds all."""
-    if isinstance(booster, GBTClassificationModel):
-        return list(booster.evaluateEachIteration(examples))
-    return list(booster.evaluateEachIteration(examples, "absolute"))
-
-
-def first_trees(booster: Booster, n_trees: int) -> Booster:
-    """The booster's first trees as a model of their own. MLlib offers this constructor on the JVM side only."""
-    jvm, whole = SparkSession.active()._jvm, booster._java_obj
-    tree_class = getattr(jvm, "org.apache.spark.ml.regression.DecisionTreeRegressionModel")
-    trees = booster._new_java_array(list(whole.trees())[:n_trees], tree_class)
-    weights = booster._new_java_array(booster.treeWeights[:n_trees], jvm.double)
-    part = getattr(jvm, whole.getClass().getName())(booster.uid, trees, weights, booster.numFeatures)
-    return booster._copyValues(type(booster)(part))
-
-
-def score_examples(booster: Booster, examples: DataFrame, output: str) -> DataFrame:
-    """Replace the feature vectors by the prediction: a probability of 1, or a value on the label's own scale."""
-    score = F.col("_score")
-    if isinstance(booster, GBTClassificationModel):
-        score = vector_to_array(score)[1]
-    elif booster.getLossType() == "absolute":
-        score = F.sinh(score)
-    return booster.transform(examples).withColumn(output, score).drop("_features", "_score")
+        if not growths:
+            return
+        state = Checkpoint(self.rows)
+        self._start(state.rows, growths)
+        while growing := [growth for growth in growths if len(growth.leaf_steps) < growth.best_and_last()[1]]:
+            previous, state = state, Checkpoint(self._with_new_leaves(state.rows, growing))
+            previous.release()
+            self._measure(state.rows, growing, self._take_steps(state.rows, growing))
+        state.release()
+
+    def _start(self, rows: DataFrame, growths: Sequence[Growth]) -> None:
+        """Start from the best constant: the mean, the median or the log odds of the training labels."""
+        objective = growths[0].settings.objective
+        starts = np.array([self.inputs.label_means[growth.label] for growth in growths])
+        if objective == "binary":
+            starts = np.log(starts.clip(min=1e-15) / (1 - starts).clip(min=1e-15))
+        elif objective == "absolute":
+            labels = _stacked(rows.where(is_train()), growths, margin=["0D"] * len(growths))
+            starts = [median for _, median in sorted(OBJECTIVES[objective].best_step(labels, ["fit"]).collect())]
+        for growth, start in zip(growths, map(_rounded, starts), strict=True):
+            growth.start, growth.margin = start, f"{start!r}D"
+
+    def _with_new_leaves(self, rows: DataFrame, growths: Sequence[Growth]) -> DataFrame:
+        """Fit each growth's next forest. The rows get ``_marginN``, from before it, and ``_leavesN`` within it."""
+        rows = rows.withColumns({f"_features_{label}": self.inputs.vector(label) for label in self.n_train})
+
+        def fit_forest(number: int) -> RandomForestRegressionModel:
+            growth, features = growths[number], f"_features_{growths[number].label}"
+            reached = [quoted(features), f"{quoted(growth.label)} AS label", f"{growth.margin} AS margin"]
+            direction = F.expr(OBJECTIVES[growth.settings.objective].direction)
+            learner = growth.settings.forest(len(growth.leaf_steps)).setFeaturesCol(features)
+            labelled = rows.where(is_train()).selectExpr(*reached).where("label IS NOT NULL")
+            return learner.fit(labelled.withColumn("label", direction)).setLeafCol(f"_new{number}")
+
+        added = []
+        for number, forest in side_by_side(fit_forest, range(len(growths)), MAX_FITS_AT_ONCE).items():
+            rows = forest.transform(rows)
+            added.append(F.expr(f"{growths[number].margin} AS _margin{number}"))
+            added.append(vector_to_array(f"_new{number}", "float32").alias(f"_leaves{number}"))
+            if growths[number].keeps_trees:
+                growths[number].forests.append(forest)
+        return rows.select(*self.rows.columns, *added)
+
+    def _take_steps(self, rows: DataFrame, growths: Sequence[Growth]) -> list[str]:
+        """Find the steps of all new leaves in one grouping, and return for each growth the SQL of a row's steps."""
+        margins, leaves = ([f"{name}{number}" for number in range(len(growths))] for name in ("_margin", "_leaves"))
+        by_fit = _stacked(rows.where(is_train()), growths, margin=margins, leaves=leaves)
+        by_tree = by_fit.selectExpr("fit", "label", "margin", "posexplode(leaves) AS (tree, leaf)")
+        best = OBJECTIVES[growths[0].settings.objective].best_step(by_tree, ["fit", "tree", "leaf"])
+        found = [defaultdict(list) for _ in growths]
+        for fit, tree, _, step in sorted(zip(*best.toArrow().to_pydict().values())):
+            found[fit][tree].append(_rounded(growths[fit].settings.learning_rate * step))
+
+        steps = [_steps_sql(column, list(trees.values())) for column, trees in zip(leaves, found)]
+        for growth, trees, margin, own_steps in zip(growths, found, margins, steps):
+            growth.leaf_steps += trees.values()
+            growth.margin = _sum_sql(margin, own_steps)
+        return steps
+
+    def _measure(self, rows: DataFrame, growths: Sequence[Growth], steps: Sequence[str]) -> None:
+        """Extend the curves by a point for each new tree."""
+        settings, keys = growths[0].settings, ["fit", ROLE, "tree"]
+        margins = [f"_margin{number}" for number in range(len(growths))]
+        by_fit = _stacked(rows.where(~is_train()), growths, margin=margins, steps=steps)
+        running = f"transform(steps, (last, place) -> {_sum_sql('margin', 'slice(steps, 1, place + 1)')})"
+        by_tree = by_fit.selectExpr("fit", ROLE, "label", f"posexplode({running}) AS (tree, margin)")
+        if settings.stop_on == "auc":
+            with scratch_tables(rows.sparkSession) as keep:
+                points = roc_auc(by_tree, "label", "margin", keys, keep).select(*keys, "auc").collect()
+        else:
+            measures = [f"avg({OBJECTIVES[settings.objective].error}) AS error"]
+            measures += ["avg(double((margin >= 0) = (label = 1))) AS accuracy"] * (settings.objective == "binary")
+            points = by_tree.groupBy(*keys).agg(*map(F.expr, measures)).collect()
+        for point in sorted(points):
+            for name in point.asDict().keys() - keys:
+                growths[point.fit].curves.setdefault(f"{point[ROLE]}_{name}", []).append(point[name])
+
+
+def _rounded(value: float) -> float:
+    """Seven digits hide the noise in the last digits of distributed sums, which would make fits unrepeatable."""
+    return float(f"{value:.7g}")
 
 
 @dataclass(eq=False)
@@ -182,7 +287,7 @@ class BoostedTreesModel(SavedModel):
         return [
             (label, feature, float(share))
             for label, booster in self.boosters.items()
-            for feature, share in zip(self.inputs.features, booster.featureImportances.toArray(), strict=True)
+            for feature, share in zip(self.inputs.features, booster.trees.featureImportances.toArray(), strict=True)
         ]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -190,7 +295,7 @@ class BoostedTreesModel(SavedModel):
         for label in self.labels:
             if label in self.boosters:
                 examples = rows.withColumn("_features", self.inputs.vector(label))
-                rows = score_examples(self.boosters[label], examples, prediction_of(label))
+                rows = self.boosters[label].score(examples, prediction_of(label))
             else:
                 rows = rows.withColumn(prediction_of(label), F.lit(None).cast("double"))
         return rows.drop(*self.inputs.columns)
@@ -205,9 +310,7 @@ class BoostedTrees(Learner):
     settings: BoostingSettings
 
     def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
-        if self.settings.objective == "absolute":
-            dataset = dataset.withColumns({label: F.asinh(label) for label in self.labels})
-        data = TreeData.of(dataset, self.features, self.labels, self.settings.seed)
-        trainable = [label for label in self.labels if data.n_train[label]]
-        boosters = side_by_side(lambda label: data.grow(label, self.settings), trainable, data.fits_at_once)
-        return BoostedTreesModel(self.labels, data.inputs, boosters)
+        data = TreeData.of(dataset, self.features, self.labels, self.settings)
+        growths = [Growth(label, self.settings) for label in self.labels if data.n_train[label]]
+        data.grow(growths)
+        return BoostedTreesModel(self.labels, data.inputs, {growth.label: growth.booster() for growth in growths})

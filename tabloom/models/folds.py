@@ -1,7 +1,7 @@
 """One model per fold: fitting them side by side, validating them, and averaging their predictions."""
 
 import statistics
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +18,17 @@ from tabloom.operators.reshape import fields
 from tabloom.operators.splits import FOLD, ROLE, TRAIN, VALID, Fold, fold_rows
 from tabloom.sources.tables import small_table
 
+# A table, or a function that builds it should it be needed.
+Rows = DataFrame | Callable[[], DataFrame]
+
 _POOLED = -1
 
 
+def built(rows: Rows) -> DataFrame:
+    """The table itself."""
+    return rows if isinstance(rows, DataFrame) else rows()
+
+
 @dataclass(frozen=True)
 class FoldModels:
     """The models of some folds, by fold number."""
@@ -82,12 +90,19 @@ class FoldModels:
 
 
 def fit_folds(
-    learner: Learner, rows: DataFrame, folds: Mapping[int, Fold], store: ModelStore, *, parallelism: int = 5
+    learner: Learner, rows: Rows, folds: Mapping[int, Fold], store: ModelStore, *, parallelism: int = 5
 ) -> FoldModels:
-    """Fit or load one model per fold of the stored ``rows``. Each is saved as soon as it is finished."""
+    """Fit or load one model per fold of the stored ``rows``. Each is saved as soon as it is finished.
+
+    Rows that are given as a function are built only if some model has to be fitted.
+    """
+    recipes = {number: f"{learner!r} on {fold!r}" for number, fold in folds.items()}
+    missing = [number for number in folds if store.must_fit(f"fold{number}", recipes[number])]
+    table = built(rows) if missing else None
 
     def obtain(number: int) -> SavedModel:
-        fold = folds[number]
-        return store.obtain(f"fold{number}", f"{learner!r} on {fold!r}", lambda: learner.fit(fold_rows(rows, fold)))
+        if number not in missing:
+            return store.load(f"fold{number}")
+        return store.save(f"fold{number}", recipes[number], learner.fit(fold_rows(table, folds[number])))
 
     return FoldModels(folds, side_by_side(obtain, folds, parallelism))

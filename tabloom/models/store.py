@@ -1,7 +1,6 @@
 """Saved models that a later run can resume from or score with."""
 
 import logging
-from collections.abc import Callable
 from typing import Literal, get_args
 
 from tabloom.features.base import SavedModel
@@ -27,16 +26,25 @@ class ModelStore:
         self.output = output
         self.mode = mode
 
-    def obtain(self, name: str, recipe: str, fit: Callable[[], SavedModel]) -> SavedModel:
-        """Load the named model, after fitting and saving it if the mode calls for that."""
-        spark, path = self.output.spark, self.output.path(f"models/{name}")
-        marker = f"{path}/recipe.txt"
-        if self.mode != "train" and exists(spark, marker) and read_bytes(spark, marker) == recipe.encode():
-            log.info("Loading %s", path)
-            return SavedModel.load(path)
-        if self.mode == "load":
-            raise FileNotFoundError(f"{path} holds no finished model for {recipe}")
-        log.info("Fitting %s", path)
-        model = self.output.model(f"models/{name}", fit())
-        write_bytes(spark, marker, recipe.encode())
-        return model
+    def _marker(self, name: str) -> str:
+        return self.output.path(f"models/{name}/recipe.txt")
+
+    def must_fit(self, name: str, recipe: str) -> bool:
+        """Whether the mode calls for fitting the named model. In mode ``load`` a missing one is an error."""
+        spark, marker = self.output.spark, self._marker(name)
+        saved = self.mode != "train" and exists(spark, marker) and read_bytes(spark, marker) == recipe.encode()
+        if self.mode == "load" and not saved:
+            raise FileNotFoundError(f"{self.output.path(f'models/{name}')} holds no finished model for {recipe}")
+        return not saved
+
+    def save(self, name: str, recipe: str, model: SavedModel) -> SavedModel:
+        """Store a model, and return it as loaded from there."""
+        log.info("Saving %s in %s", name, self.output.root)
+        stored = self.output.model(f"models/{name}", model)
+        write_bytes(self.output.spark, self._marker(name), recipe.encode())
+        return stored
+
+    def load(self, name: str) -> SavedModel:
+        """A model that is saved."""
+        log.info("Loading %s from %s", name, self.output.root)
+        return SavedModel.load(self.output.path(f"models/{name}"))

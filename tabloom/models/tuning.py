@@ -5,15 +5,13 @@ import random
 import statistics
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields, replace
-from itertools import product
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
 from tabloom.concurrency import side_by_side
-from tabloom.models.boosting import Booster, BoostingSettings, TreeData, score_examples
-from tabloom.operators.metrics import accuracy
-from tabloom.operators.splits import Fold, fold_rows, is_valid
+from tabloom.models.boosting import BoostingSettings, Growth, TreeData
+from tabloom.operators.splits import Fold, fold_rows
 
 
 @dataclass(frozen=True)
@@ -57,34 +55,20 @@ def run_trials(
     folds: Mapping[int, Fold],
     candidates: Sequence[BoostingSettings],
 ) -> list[Trial]:
-    """Cross-validate every candidate classifier. Each fold is encoded once and shared by all of them."""
-    seed = candidates[0].seed
-    data = side_by_side(lambda number: TreeData.of(fold_rows(rows, folds[number]), features, [label], seed), folds)
-    usable = [number for number, fold in data.items() if fold.n_train[label] and fold.n_valid[label]]
-    if not usable:
-        raise ValueError("No fold has both training and validation rows")
+    """Cross-validate every candidate classifier. A fold is encoded once, and all candidates share its passes."""
+
+    def accuracies(number: int) -> list[float]:
+        data = TreeData.of(fold_rows(rows, folds[number]), features, [label], candidates[0])
+        usable = data.n_train[label] and data.n_valid[label]
+        growths = [Growth(label, settings, keeps_trees=False) for settings in candidates if usable]
+        data.grow(growths)
+        return [growth.curves["valid_accuracy"][growth.best_and_last()[0] - 1] for growth in growths]
 
-    def grow(task: tuple[int, int]) -> Booster:
-        number, trial = task
-        return data[number].grow(label, candidates[trial])
-
-    trials = range(len(candidates))
-    boosters = side_by_side(grow, product(usable, trials), data[usable[0]].fits_at_once)
-    by_fold = side_by_side(
-        lambda number: _held_out_accuracies(data[number], label, [boosters[number, trial] for trial in trials]), usable
-    )
-    means = map(statistics.fmean, zip(*by_fold.values()))
-    return [Trial(*trial) for trial in zip(trials, candidates, means, strict=True)]
-
-
-def _held_out_accuracies(data: TreeData, label: str, boosters: Sequence[Booster]) -> list[float]:
-    """The accuracy of every booster, from one pass over a fold's validation rows."""
-    rows = data.examples(label).where(is_valid()).withColumnRenamed("_features", "vector")
-    names = [f"pred{place}" for place in range(len(boosters))]
-    for name, booster in zip(names, boosters):
-        rows = score_examples(booster, rows.withColumn("_features", rows["vector"]), name)
-    found = {report.model_name: report.accuracy for report in accuracy(rows, label, names).collect()}
-    return [found[name] for name in names]
+    by_fold = list(filter(None, side_by_side(accuracies, folds).values()))
+    if not by_fold:
+        raise ValueError("No fold has both training and validation rows")
+    means = map(statistics.fmean, zip(*by_fold))
+    return [Trial(number, *trial) for number, trial in enumerate(zip(candidates, means, strict=True))]
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:

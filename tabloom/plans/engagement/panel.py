@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tabloom.functions.dates import calendar_features, compact_date, date_number
 from tabloom.functions.keys import split_key
 from tabloom.functions.numeric import flag
+from tabloom.models.store import Mode
 from tabloom.operators.aggregate import PERIOD_STATISTICS, horizon_month, lag_period_stats, period_stats
 from tabloom.operators.columns import ColumnRoles
 from tabloom.operators.joins import first_per_key, lookup
@@ -23,7 +24,7 @@ from tabloom.plans.engagement.feed import (
     unnest_rosters,
 )
 from tabloom.sources.outputs import OutputFolder
-from tabloom.sources.storage import stage
+from tabloom.sources.storage import is_complete, stage
 from tabloom.sources.tables import read_table
 
 REPLAY_DAY = datetime.date(2021, 4, 26)
@@ -110,9 +111,9 @@ class FeatureSources:
 
     @classmethod
     def frozen(cls, input_dir: str, output: OutputFolder) -> Self:
-        """Sources for scoring, with the lag table stored as ``lag_table``."""
+        """Sources for scoring. The ``lag_table`` is built once and then kept, so a rerun cannot change an answer."""
         spark = output.spark
-        lags = output.table("lag_table", lagged_monthly_stats(spark, input_dir))
+        lags = output.table_once("lag_table", lambda: lagged_monthly_stats(spark, input_dir))
         return cls(read_recent_feed(spark, input_dir), read_players(spark, input_dir), lags)
 
     def _enrich(self, rows: DataFrame, rosters: DataFrame) -> DataFrame:
@@ -126,11 +127,11 @@ class FeatureSources:
     def scoring_set(self, requests: DataFrame) -> DataFrame:
         """Ids and features of decoded requests. Only a roster delivered on the request's own day counts.
 
-        The feed is read and parsed for the span of the requests' days only.
+        The feed is read and parsed for the requests' own days only.
         """
         day = date_number(F.col("as_of_date"))
-        first_day, last_day = requests.agg(F.min(day), F.max(day)).first()
-        rosters = unnest_rosters(self.feed.where(F.col("feed_date").between(first_day, last_day)))
+        days = sorted(number for (number,) in requests.select(day).distinct().collect())
+        rosters = unnest_rosters(self.feed.where(F.col("feed_date").isin(days)))
         return PANEL_ROLES.select(self._enrich(requests, rosters.where(F.col("feed_date") == day)), labelled=False)
 
 
@@ -145,6 +146,15 @@ def load_history(
     return records, FeatureSources(feed, read_players(spark, input_dir), lags)
 
 
+def training_rows(input_dir: str, output: OutputFolder, mode: Mode) -> DataFrame:
+    """The training table of a run. Unless all models are fitted anew, it uses the ``lag_table`` that was kept."""
+    spark = output.spark
+    if mode != "train" and is_complete(spark, output.path("lag_table")):
+        return FeatureSources.frozen(input_dir, output).training_set(engagement_records(spark, input_dir))
+    records, sources = load_history(spark, input_dir, output)
+    return sources.training_set(records)
+
+
 @job
 def monthly_target_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mean, exact median, spread and range of each target per player and as-of month."""
@@ -174,6 +184,7 @@ def panel_training_set(spark: SparkSession, input_dir: str) -> DataFrame:
 def panel_scoring_set(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the 33 features for every valid forecast request, from what was known on the request's day."""
     output = OutputFolder(spark, output_dir)
+    output.table("lag_table", lagged_monthly_stats(spark, input_dir))
     return FeatureSources.frozen(input_dir, output).scoring_set(accepted_requests(input_dir, output))
 
 

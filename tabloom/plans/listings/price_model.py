@@ -4,23 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.models import prediction_of
-from tabloom.models.boosting import BoostingSettings
-from tabloom.models.learning_curve import TracedFit, fit_traced
+from tabloom.models.boosting import BoostedTrees, BoostedTreesModel, BoostingSettings
 from tabloom.operators.profile import drop_empty_columns
 from tabloom.operators.splits import ROLE, assign_random_holdout
 from tabloom.plans import job
 from tabloom.plans.listings.cleaning import ID, LABEL, listing_clean
 from tabloom.sources.outputs import OutputFolder
 from tabloom.sources.storage import stage
-from tabloom.sources.tables import read_table
+from tabloom.sources.tables import read_table, small_table
 
-SETTINGS = BoostingSettings("squared", learning_rate=0.1, num_leaves=32, max_trees=1000, patience=15)
+SETTINGS = BoostingSettings("squared", learning_rate=0.1, num_leaves=32, max_trees=1000, trace_training=True)
 
+_CURVE = "n_trees int, train_mae double, valid_mae double, is_best boolean"
 
-def _fit(spark: SparkSession, input_dir: str) -> tuple[DataFrame, TracedFit]:
+
+def _fit(spark: SparkSession, input_dir: str) -> tuple[DataFrame, BoostedTreesModel, DataFrame]:
+    """The split rows, the model cut at its best tree, and the errors after every tree that was grown."""
     rows = stage(assign_random_holdout(listing_clean(spark, input_dir).dropna(subset=[LABEL]), ID))
-    features = drop_empty_columns(rows.drop(ID, LABEL, ROLE)).columns
-    return rows, fit_traced(rows, features, LABEL, SETTINGS)
+    model = BoostedTrees(drop_empty_columns(rows.drop(ID, LABEL, ROLE)).columns, [LABEL], SETTINGS).fit(rows)
+    points = [point for booster in model.boosters.values() for point in booster.trace("error")]
+    return rows, model, small_table(spark, points, _CURVE)
 
 
 @job
@@ -33,7 +36,7 @@ def random_holdout(spark: SparkSession, input_dir: str) -> DataFrame:
 def listing_price_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the price model and predict every labelled sale. Writes ``model`` and ``errors.csv``."""
     output = OutputFolder(spark, output_dir)
-    rows, (model, curve) = _fit(spark, input_dir)
+    rows, model, curve = _fit(spark, input_dir)
     output.csv("errors", curve.where("is_best").drop("is_best"))
     predicted = output.model("model", model).transform(rows)
     return predicted.select(ID, ROLE, LABEL, F.col(prediction_of(LABEL)).alias("pred"))
@@ -42,5 +45,5 @@ def listing_price_run(spark: SparkSession, input_dir: str, output_dir: str | Non
 @job
 def listing_learning_curve(spark: SparkSession, input_dir: str) -> DataFrame:
     """Trace the price model's training and validation error tree by tree, and mark where to stop."""
-    _, fitted = _fit(spark, input_dir)
-    return fitted.curve
+    *_, curve = _fit(spark, input_dir)
+    return curve

@@ -44,14 +44,14 @@ from tabloom.plans.survival.features import (
     read_passengers,
 )
 from tabloom.sources.outputs import OutputFolder
-from tabloom.sources.storage import stage
+from tabloom.sources.storage import exists, read_json, stage
 from tabloom.sources.tables import read_table, small_table
 
 TREE_ROLES = ColumnRoles([ID], ["pclass", "sex", "age", "fare"], [LABEL])
 TREE_SETTINGS = BoostingSettings("binary", learning_rate=0.05, num_leaves=32, max_trees=1000)
 
 TUNING_FEATURES = ("pclass", "fare")
-TUNING_FIXED = BoostingSettings("binary", learning_rate=0.02, max_trees=100_000)
+TUNING_FIXED = BoostingSettings("binary", learning_rate=0.02, max_trees=100_000, trees_per_pass=40)
 TUNING_SPACE = {
     "num_leaves": Range(8, 256, "integer"),
     "min_data_in_leaf": Range(5, 200, "integer"),
@@ -123,7 +123,7 @@ def survival_tuning_run(
     candidates = draw_settings(TUNING_FIXED, TUNING_SPACE, n_trials)
     trials = run_trials(rows, TUNING_FEATURES, LABEL, numbered_folds(), candidates)
     best = best_trial(trials)
-    OutputFolder(spark, output_dir).json("best_settings", asdict(best.settings))
+    OutputFolder(spark, output_dir).json("best_settings", {"trial": best.number, **asdict(best.settings)})
 
     report = [
         (trial.number, *(getattr(trial.settings, name) for name in TUNING_SPACE), trial.accuracy, trial is best)
@@ -135,6 +135,28 @@ def survival_tuning_run(
     return small_table(spark, report, schema).select("trial", *TUNING_SPACE, *unsupported, "accuracy", "is_best")
 
 
+@job
+def survival_tuned_run(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, mode: Mode = "resume"
+) -> DataFrame:
+    """Cross-validate with the ``best_settings.json`` of the output folder, and export 0/1 test labels.
+
+    The search runs first only if that file is missing. Writes what the resumable run writes, and returns the held-out
+    and test predictions with the winning trial and its settings.
+    """
+    output = OutputFolder(spark, output_dir)
+    if not exists(spark, output.path("best_settings.json")):
+        survival_tuning_run(spark, input_dir, output.root)
+    best = read_json(spark, output.path("best_settings.json"))
+    winner = {name: F.lit(best[name]) for name in ("trial", *TUNING_SPACE)}
+    settings = BoostingSettings(**{name: value for name, value in best.items() if name != "trial"})
+
+    roles = ColumnRoles([ID], TUNING_FEATURES, [LABEL])
+    run = cross_validate(read_passengers(spark, input_dir), roles, settings, output, mode=mode)
+    predictions = run.report_and_score(read_table(spark, input_dir, "passenger_test"), as_labels=True)
+    return predictions.withColumns({"pred_label": threshold_label(F.col("pred")), **winner})
+
+
 @job
 def survival_logistic(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit an L2 logistic regression on class, age and port, and validate it on a held-out fifth."""

@@ -9,7 +9,7 @@ from tabloom.features.base import SavedModel
 from tabloom.features.encode import CategoryEncoder, category_count
 from tabloom.features.impute import Fill, MeanImputer, ModeImputer
 from tabloom.features.scale import MaxScaler, MinMaxScaler, StandardScaler
-from tabloom.features.tree_inputs import EXTREME, TreeInputEncoder
+from tabloom.features.tree_inputs import EXTREME, encode_for_training
 from tabloom.operators import joins
 from tabloom.sources.storage import write_json
 from tests.support import assert_rows, final_plan
@@ -88,14 +88,17 @@ def test_terms_need_enough_documents_not_occurrences(table, output):
     assert [vector.toArray().tolist() for vector in vectors] == [[1, 2], [1, 1], [0, 0], [0, 0]]
 
 
-def test_rare_and_unseen_categories_do_not_reveal_a_label(table):
+def test_category_means_are_smoothed_and_never_reveal_a_training_row_its_own_label(table):
+    def vectors(encoded):
+        return [vector.toArray().tolist() for (vector,) in encoded.select(inputs.vector("y")).collect()]
+
     schema = "city string, size int, y double"
-    train = table([("a", 1, 1.0), ("a", 1, 3.0), (None, 1, 0.0), (None, 1, 1.0), ("rare", 1, 15.0)], schema)
-    inputs = TreeInputEncoder(["city", "size"], ["y"], min_category_rows=2).fit(train)
+    train = table([("a", 1, 1.0), ("a", 1, 4.0), (None, 1, -2.0), (None, 1, 1.0), ("rare", 1, 16.0)], schema)
+    inputs, encoded = encode_for_training(train.selectExpr("*", "'train' AS fold_role"), ["city", "size"], ["y"], 1)
     new = inputs.transform(table([("a", 7, None), (None, None, None), ("rare", 1, None), ("new", 1, None)], schema))
-    vectors = [vector.toArray().tolist() for (vector,) in new.select(inputs.vector("y")).collect()]
     assert inputs.features == ["size", "city"]
-    assert vectors == [[7, 2], [pytest.approx(-EXTREME), 0.5], [1, 4], [1, 4]]
+    assert vectors(new) == [[7, 3.75], [pytest.approx(-EXTREME), 3.25], [1, pytest.approx(56 / 11)], [1, 4]]
+    assert vectors(encoded.where("city = 'rare'")) == [[1, 4]]
 
 
 def test_saving_and_loading_are_cautious(spark, tmp_path):

@@ -1,17 +1,17 @@
 """Boosted trees on small tables with a planted signal."""
 
 import random
-from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from tabloom.models.boosting import BoostedTrees, BoostingSettings, TreeData, first_trees, score_examples
-from tabloom.models.learning_curve import fit_traced
+from tabloom.models.boosting import UNWATCHED_TREES, BoostedTrees, BoostingSettings, Growth, TreeData
 from tabloom.models.tuning import Range, Trial, best_trial, draw_settings
-from tests.support import assert_rows
+from tests.support import assert_rows, pairwise_auc
 
-SHALLOW = BoostingSettings("absolute", learning_rate=0.3, num_leaves=4, max_trees=4, bagging_fraction=0.8)
+SHALLOW = BoostingSettings("absolute", learning_rate=0.3, num_leaves=4, max_trees=4, trees_per_pass=2)
 FEATURES = ["city", "size", "constant"]
 
 
@@ -23,7 +23,7 @@ def rows(table):
     def row(number):
         city, size = number % 60, chance.choice([None, 1.0, 2.0])
         typical = 2.0 + 10 * (city % 2) + 20 * (size is None)
-        label = 5000.0 if chance.random() < 0.02 else typical
+        label = 5000.0 if chance.random() < 0.02 else typical if number % 97 else None
         return number, f"city {city}", size, 1, typical, label, None, "train" if number < 2400 else "valid"
 
     schema = "id int, city string, size double, constant int, typical double, y double, never double, fold_role string"
@@ -35,11 +35,47 @@ def model(rows):
     return BoostedTrees(FEATURES, ["y", "never"], SHALLOW).fit(rows)
 
 
-def test_absolute_error_follows_the_median_not_the_outliers(rows):
-    scored = BoostedTrees(FEATURES, ["y"], BoostingSettings("absolute", patience=5)).fit(rows).transform(rows)
-    error = F.abs(F.col("y_pred") / F.col("typical") - 1)
-    mean_error, worst_error = scored.where("fold_role = 'valid'").agg(F.avg(error), F.max(error)).first()
+def test_absolute_error_follows_the_median_and_stops_by_the_raw_validation_error(rows):
+    fitted = BoostedTrees(FEATURES, ["y"], BoostingSettings("absolute", max_trees=100)).fit(rows)
+    error, raw_error = F.abs(F.col("y_pred") / F.col("typical") - 1), F.abs(F.col("y_pred") - F.col("y"))
+    valid = fitted.transform(rows).where("fold_role = 'valid'")
+    mean_error, worst_error, mae = valid.agg(F.avg(error), F.max(error), F.avg(raw_error)).first()
     assert mean_error < 0.05 and worst_error < 0.4
+    assert mae == pytest.approx(min(fitted.boosters["y"].curves["valid_error"]), rel=1e-12)
+
+
+@pytest.mark.parametrize(
+    "stop_on, curve, best, last",
+    [
+        ("error", [5, 4, 4, 4, 4, 1], 2, 5),
+        ("error", [5, 4, 6, 6, 4 - 1e-12], 5, 8),
+        ("error", [9, 8, 7, 6, 5, 4, 3, 2], 8, 10),
+        ("auc", [0.6, 0.7, 0.7, 0.5], 2, 5),
+        ("auc", [None, None], 1, 4),
+    ],
+)
+def test_growth_ends_a_patience_after_the_earliest_best_or_at_the_limit(stop_on, curve, best, last):
+    settings = BoostingSettings("binary", patience=3, max_trees=10, stop_on=stop_on)
+    assert Growth("y", settings, curves={f"valid_{stop_on}": curve}).best_and_last() == (best, last)
+
+
+def test_growth_also_ends_without_validation_rows():
+    assert Growth("y", BoostingSettings("squared", max_trees=100_000)).best_and_last() == (UNWATCHED_TREES,) * 2
+
+
+def test_a_classifier_is_kept_as_of_its_best_auc_and_leaves_no_checkpoints(spark, rows, output):
+    def checkpoints():
+        return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*"))
+
+    before, noisy = checkpoints(), rows.withColumn("high", F.expr("int(typical + pmod(hash(id), 40) > 35)"))
+    settings = BoostingSettings("binary", stop_on="auc", patience=12, trace_training=True)
+    fitted = output.model("trees", BoostedTrees(FEATURES, ["high"], settings).fit(noisy))
+    trace = fitted.boosters["high"].trace("auc")
+    ((n_trees, *aucs, _),) = (point for point in trace if point[-1])
+    assert len(trace) == n_trees + 12 and aucs[1] == max(point[2] for point in trace)
+    parts = fitted.transform(noisy).toPandas().groupby("fold_role")
+    assert aucs == pytest.approx([pairwise_auc(part.high, part.high_pred) for _, part in parts])
+    assert checkpoints() == before
 
 
 def test_importances_are_shares_of_the_features_used(model):
@@ -56,43 +92,24 @@ def test_a_reloaded_model_scores_unseen_values_and_leaves_an_unlearned_label_nul
     assert all(0 < row.y_pred < 100 and row.never_pred is None for row in scored.collect())
 
 
-def test_the_layout_of_the_rows_does_not_change_the_model(rows, model):
-    again = BoostedTrees(FEATURES, ["y", "never"], SHALLOW).fit(rows.repartition(5))
+def test_neither_the_layout_of_the_rows_nor_validation_labels_shape_the_trees(rows, model):
+    altered = rows.withColumn("y", F.expr("if(fold_role = 'valid', typical, y)")).repartition(5)
+    again = BoostedTrees(FEATURES, ["y", "never"], SHALLOW).fit(altered)
     assert_rows(again.transform(rows), model.transform(rows).collect())
 
 
-def test_validation_labels_only_decide_when_to_stop(rows):
-    learner = BoostedTrees(FEATURES, ["y"], replace(SHALLOW, max_trees=1))
-    altered = rows.withColumn("y", F.expr("if(fold_role = 'valid', id, y)"))
-    assert_rows(learner.fit(altered).transform(rows), learner.fit(rows).transform(rows).collect())
-
-
-def test_much_repeated_rows_keep_their_full_weight(spark):
-    rows = spark.range(100_000).selectExpr("1 AS x", "double(id < 100) AS y", "'train' AS fold_role")
-    data = TreeData.of(rows, ["x"], ["y"], seed=1)
-    assert data.rows.count() < 1000
-    booster = data.grow("y", BoostingSettings("squared", max_trees=1))
-    assert score_examples(booster, data.examples("y"), "mean").first().mean == pytest.approx(0.001)
-
-
-def test_growth_also_ends_without_validation_rows(rows):
-    learner = BoostedTrees(FEATURES, ["typical"], BoostingSettings("squared", max_trees=100_000))
-    assert learner.fit(rows.where("fold_role = 'train'")).boosters["typical"].getNumTrees < 5
-
-
-def test_a_curve_runs_past_its_best_tree(rows):
-    model, curve = fit_traced(rows, FEATURES, "typical", BoostingSettings("squared"))
-    assert_rows(curve, [(n_trees, 0.0, 0.0, n_trees == 1) for n_trees in range(1, 5)])
-    assert model.boosters["typical"].getNumTrees == 1
+def test_every_copy_of_a_row_counts_toward_the_least_leaf(spark):
+    rows = spark.range(20_000).selectExpr("id % 2 AS x", "double(id % 2) AS y", "'train' AS fold_role")
+    assert TreeData.of(rows, ["x"], ["y"], SHALLOW).rows.count() == 20_000
+    settings = BoostingSettings("squared", learning_rate=1.0, max_trees=1, min_data_in_leaf=257)
+    scored = BoostedTrees(["x"], ["y"], settings).fit(rows).transform(rows)
+    assert_rows(scored.select("x", "y_pred").distinct(), [(0, 0.0), (1, 1.0)])
 
 
-def test_a_cut_classifier_equals_one_that_was_grown_shorter(rows, output):
-    rows = rows.withColumn("high", (F.col("y") > 15).cast("int"))
-    settings = replace(SHALLOW, objective="binary", patience=2)
-    short, long = (BoostedTrees(FEATURES, ["high"], replace(settings, max_trees=n)).fit(rows) for n in (2, 4))
-    assert long.boosters["high"].getNumTrees == 4
-    cut = output.model("cut", replace(long, boosters={"high": first_trees(long.boosters["high"], 2)}))
-    assert_rows(cut.transform(rows), short.transform(rows).collect())
+def test_a_category_of_ten_rows_moves_the_prediction(spark):
+    rows = spark.range(500).selectExpr("id", "string(id % 50) AS shop", "double(id % 2) AS y", "'train' AS fold_role")
+    scored = BoostedTrees(["shop"], ["y"], BoostingSettings("squared", max_trees=20)).fit(rows).transform(rows)
+    assert scored.agg(F.max(F.abs(F.col("y_pred") - F.col("y")))).first()[0] < 0.2
 
 
 def test_trials_are_repeatable_distinct_and_in_range():

@@ -6,12 +6,13 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from tabloom.features.base import SavedModel
 from tabloom.plans.credit import classifier as credit
 from tabloom.plans.survival import classifiers as survival
 from tabloom.plans.survival import sql
 from tabloom.plans.survival.features import MODEL_INPUTS
 from tests.solvers import logistic_optimum, with_intercept
-from tests.support import assert_rows, duckdb_over, frame_rows, pairwise_auc, read_export
+from tests.support import assert_rows, duckdb_over, file_times, frame_rows, pairwise_auc, read_export
 
 pytestmark = pytest.mark.slow
 
@@ -36,8 +37,8 @@ def test_the_credit_baseline_exports_scores_and_a_ranking(spark, small_tables, o
     assert read_export(output.path("importances.csv")).feature.tolist() == ranking.feature.tolist()
 
 
-def test_the_enriched_report_describes_the_enriched_run(spark, small_tables, output):
-    train, _ = train_and_test(credit.credit_enriched_run(spark, small_tables, output.root))
+def test_the_enriched_models_are_reported_on_and_score_without_training_data(spark, small_tables, output, tmp_path):
+    train, test = train_and_test(credit.credit_enriched_run(spark, small_tables, output.root))
     assert pairwise_auc(train.target, train.pred) >= 0.62
     assert len(read_export(output.path("importances.csv"))) == 60
 
@@ -47,6 +48,21 @@ def test_the_enriched_report_describes_the_enriched_run(spark, small_tables, out
     assert np.allclose(report.auc_pooled, pairwise_auc(train.target, train.pred))
     assert (report.n_train + report.n_valid == len(train)).all()
 
+    for name in ("application_test.parquet", "pos_balance.parquet"):
+        (tmp_path / name).symlink_to(Path(small_tables, name))
+    saved = file_times(output.root)
+    scores = credit.credit_scoring_run(spark, str(tmp_path), str(tmp_path / "scored"), model_dir=output.root).toPandas()
+    assert_rows(frame_rows(read_export(tmp_path / "scored/scores.csv")), frame_rows(test[["sk_id_curr", "pred"]]))
+    assert np.allclose(scores.pred, scores.filter(like="pred_").mean(axis=1)) and file_times(output.root) == saved
+
+
+def test_stopping_on_auc_runs_a_hundred_trees_past_the_saved_model(spark, small_tables, output):
+    curve = credit.credit_auc_stopping_run(spark, small_tables, output.root, folds=[0]).toPandas()
+    (best,) = curve[curve.is_best].itertuples()
+    assert curve.n_trees.tolist() == list(range(1, best.n_trees + 101)) and best.Index == curve.auc_valid.idxmax()
+    report = read_export(output.path("fold_auc.csv"))
+    assert np.allclose(report[["auc_train", "auc_valid"]], [best.auc_train, best.auc_valid])
+
 
 def test_a_resumed_survival_run_equals_an_unbroken_one(spark, small_tables, output):
     unbroken = survival.survival_resumable_run(spark, small_tables)
@@ -61,13 +77,19 @@ def test_a_resumed_survival_run_equals_an_unbroken_one(spark, small_tables, outp
     assert_rows(frame_rows(exported), frame_rows(test[["passenger_id", "pred_label"]]))
 
 
-def test_tuning_delivers_the_best_trial_with_the_fixed_settings(spark, small_tables, output):
+def test_the_best_trial_is_delivered_and_a_run_with_it_repeats_its_accuracy(spark, small_tables, output):
     trials = survival.survival_tuning_run(spark, small_tables, output.root, n_trials=3).toPandas()
     (best,) = trials[trials.is_best].itertuples()
     assert trials.trial.tolist() == [0, 1, 2] and best.accuracy == trials.accuracy.max() >= 0.66
     delivered = json.loads(Path(output.path("best_settings.json")).read_text())
     assert (delivered["num_leaves"], delivered["learning_rate"]) == (best.num_leaves, 0.02)
 
+    train, _ = train_and_test(survival.survival_tuned_run(spark, small_tables, output.root))
+    assert (train.pred_label == train.survived).groupby(train.nfold).mean().mean() == pytest.approx(best.accuracy)
+    assert set(train.trial) == {best.trial} and pairwise_auc(train.survived, train.pred) >= 0.7
+    booster = SavedModel.load(output.path("models/fold0")).boosters["survived"]
+    assert len(booster.curves["valid_error"]) - delivered["patience"] == len(booster.leaf_steps) > 20
+
 
 @pytest.mark.parametrize(
     ("job", "least_auc"),
@@ -82,6 +104,8 @@ def test_holdout_models_rank_unseen_passengers(spark, small_tables, output, job,
     rows = job(spark, small_tables, output.root).toPandas()
     assert_rows(survival.stratified_holdout(spark, small_tables), frame_rows(rows.iloc[:, :3]))
     assert rows.pred.between(0, 1).all() and (rows.pred_label == (rows.pred >= 0.5)).all()
+    inputs = duckdb_over(small_tables).table("passenger_train").df().merge(rows)
+    assert inputs.groupby(["pclass", "age", "embarked", "cabin"], dropna=False).pred.nunique().max() == 1
     valid = rows[rows.fold_role == "valid"]
     assert pairwise_auc(valid.survived, valid.pred) >= least_auc
     assert np.allclose(read_export(output.path("accuracy.csv")).accuracy, (valid.pred_label == valid.survived).mean())

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from tabloom.features import categories
+from tabloom.features.bag_of_words import BagOfWords
+from tabloom.operators import joins
 from tabloom.plans.credit.features import balance_rollup
+from tabloom.plans.engagement.backtest import backtest_predictions_wide
 from tabloom.plans.engagement.feed import engagement_records
 from tabloom.plans.engagement.panel import panel_scoring_set, panel_training_set
 from tabloom.plans.scores.reports import top_scored_rows
@@ -32,7 +36,7 @@ def test_the_feed_is_cut_off_in_the_scan_and_parsed_once(spark, tiny_tables):
 
 
 def test_scoring_reads_only_the_requested_days_of_the_feed(spark, tiny_tables):
-    assert "GreaterThanOrEqual(feed_date,20210801)" in final_plan(panel_scoring_set(spark, tiny_tables))
+    assert "In(feed_date, [20210801,20210802," in final_plan(panel_scoring_set(spark, tiny_tables))
 
 
 def test_a_series_without_a_key_is_windowed_by_slice(spark, tiny_tables):
@@ -43,3 +47,29 @@ def test_a_series_without_a_key_is_windowed_by_slice(spark, tiny_tables):
 def test_the_top_rows_need_no_full_sort(spark, tiny_tables):
     plan = final_plan(top_scored_rows(spark, tiny_tables))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+
+
+@pytest.fixture
+def plain_joins(configure, monkeypatch):
+    """Spark's own skew handling, at the scale of a test, and without broadcasts."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(categories, "INLINE_BYTES", -1)
+    configure(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+
+def test_a_term_that_every_document_holds_is_split_among_tasks(spark, plain_joins):
+    documents = spark.range(5000).selectExpr("id", "concat('common rare', id) AS text")
+    assert "skew=true" in final_plan(BagOfWords("id", "text").fit(documents).transform(documents))
+
+
+def test_the_backtest_adds_up_repeated_records_before_it_joins(spark, tiny_tables, plain_joins):
+    plan = final_plan(backtest_predictions_wide(spark, tiny_tables))
+    assert len(re.findall("SortMergeJoin", plan[: plan.index("partial_count(target1")])) == 2

@@ -28,7 +28,7 @@ def test_the_price_model_beats_the_median_and_stops_at_its_best_tree(spark, smal
     curve = price_model.listing_learning_curve(spark, small_tables).toPandas()
     assert curve.n_trees.tolist() == list(range(1, len(curve) + 1))
     assert curve[curve.is_best].valid_mae.tolist() == [curve.valid_mae.min()] == [pytest.approx(error)]
-    assert error < curve.valid_mae[0]
+    assert error < curve.valid_mae[0] and len(curve) - 1 - curve.valid_mae.idxmin() == price_model.SETTINGS.patience
 
 
 def test_the_stacker_weights_are_the_optimum(spark, awkward_tables, cases):

@@ -43,6 +43,11 @@ def read_export(folder: Path | str) -> pd.DataFrame:
     return pd.concat(map(pd.read_csv, sorted(Path(folder).glob("part-*.csv"))), ignore_index=True)
 
 
+def file_times(*folders: str) -> dict[Path, int]:
+    """When each file below these folders was last written."""
+    return {path: path.stat().st_mtime_ns for folder in folders for path in Path(folder).rglob("*")}
+
+
 def duckdb_over(input_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each input table of the folder."""
     connection = duckdb.connect()
