@@ -68,7 +68,8 @@ def judge_urls(rows: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame
 
     url, action = F.col("url"), F.col("action")
     keyed = rows.drop(*_RESULTS).select(F.struct("*").alias("row"), url, resource_of(url).alias("resource"))
-    joined = keyed.join(broadcast_if_small(ruled), "url", "left").join(broadcast_if_small(blocked), "resource", "left")
+    # Both tables are stored, so each join shuffles both its sides, and adaptive execution can split a hot URL.
+    joined = keyed.join(ruled, "url", "left").join(blocked, "resource", "left")
     alias = F.when(action.isNull(), F.col("blocked_alias"))
     verdict = F.coalesce(action, F.when(alias.isNull(), ALLOW).otherwise(BLOCK))
     results = [host_of(url), path_of(url), F.col("rule"), verdict, alias]
