@@ -13,16 +13,18 @@ from tabloom.sources.storage import scratch_tables, stage
 def group_fingerprints(prints: DataFrame, radius: int, shard_size: int = SHARD_FINGERPRINTS) -> DataFrame:
     """Add ``component_id`` to a stored table of ``doc_id`` and ``fingerprint``.
 
-    Exact copies are folded into one row before the first shuffle. They meet their group's id again in a join with a
-    stored table, which is a broadcast if that is small, and else one whose hot keys adaptive execution splits.
+    Exact copies are folded into one row before the first shuffle. Only fingerprints that are shared or linked need a
+    label. They meet it again in a join between stored tables, whose hot keys adaptive execution splits.
     """
     with scratch_tables(prints.sparkSession) as keep:
-        distinct = keep(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
+        distinct = keep(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")))
         linked = connected_components(near_links(distinct, radius, keep, shard_size)).toDF("fingerprint", "group")
-        least_ids = keep(distinct.join(linked, "fingerprint").groupBy("group").agg(F.min("doc_id").alias("least_id")))
-        labelled = distinct.join(linked.join(least_ids, "group"), "fingerprint", "left")
-        labels = stage(labelled.select("fingerprint", F.coalesce("least_id", "doc_id").alias("component_id")))
-    return prints.join(broadcast_if_small(labels), "fingerprint").select("doc_id", "fingerprint", "component_id")
+        shared = distinct.join(linked, "fingerprint", "left").where((F.col("n") > 1) | F.col("group").isNotNull())
+        shared = keep(shared.withColumn("group", F.coalesce("group", "fingerprint")))
+        least_ids = keep(shared.groupBy("group").agg(F.min("first_id").alias("least_id")))
+        labels = stage(shared.join(least_ids, "group").select("fingerprint", "least_id"))
+    component_id = F.coalesce("least_id", "doc_id").alias("component_id")
+    return prints.join(labels, "fingerprint", "left").select("doc_id", "fingerprint", component_id)
 
 
 def near_duplicates(docs: DataFrame, *, shingle_words: int = 3, radius: int = 2) -> DataFrame:
