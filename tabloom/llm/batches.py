@@ -1,4 +1,4 @@
-"""Arrow helpers for code that runs inside tasks."""
+"""Handing work to tasks, and Arrow helpers for the code that runs inside them."""
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -6,13 +6,21 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Words and token ids take many times the memory of their text, so a batch is worked through in slices of this size.
 SLICE_BYTES = 4 * 2**20
 
 
+def spread_work(rows: DataFrame, n_units: int, *keys: str) -> DataFrame:
+    """Shuffle to one task per unit of work, up to the session's number of shuffle partitions.
+
+    This is for rows that are small for the work they cause, which adaptive execution would gather in too few tasks.
+    """
+    return rows.repartition(min(n_units, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)
+
+
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Runs of whole texts. Each exceeds ``SLICE_BYTES`` by less than its last text."""
     sizes = pc.binary_length(texts).to_numpy()

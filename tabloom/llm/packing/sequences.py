@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabloom.functions.keys import seeded_hash
+from tabloom.llm.batches import spread_work
 from tabloom.llm.packing.genetic import Island
 from tabloom.operators.splits import SEED
 from tabloom.sources.storage import stage
@@ -47,8 +48,7 @@ def _run_epoch(packings: DataFrame, epoch: int, n_pools: int, capacity: int, set
         known_to_elite = {"lengths": [island.lengths, *blanks], "n_bins": [int(elite.max()) + 1, *blanks]}
         return pa.table({**home, "bins": [elite, *others], **known_to_elite})
 
-    # The rows are few and small for the work they cause, so the number of tasks is not left to their size.
-    islands = packings.repartition(n_pools * settings.n_islands, "pool", "island").groupBy("pool", "island")
+    islands = spread_work(packings, n_pools * settings.n_islands, "pool", "island").groupBy("pool", "island")
     return islands.applyInArrow(evolve, "pool bigint, island int, bins array<int>, lengths array<int>, n_bins bigint")
 
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabloom.llm.batches import spread_work
 from tabloom.llm.simhash.bk_tree import Forest
 from tabloom.operators.joins import broadcast_if_small
 from tabloom.sources.storage import Stager
@@ -80,7 +81,7 @@ def near_links(distinct: DataFrame, radius: int, keep: Stager, shard_size: int =
     n_nodes, n_meetings = split.agg(F.sum(F.size("trees.values")), F.sum("shard")).first()
     if n_meetings:
         visitors = split.withColumn("host", F.explode(F.sequence(F.lit(0), "shard"))).where("host < shard")
-        visitors = visitors.select("mask", "bucket", "host", probes).repartition(n_meetings)
+        visitors = spread_work(visitors.select("mask", "bucket", "host", probes), n_meetings)
         hosts = broadcast_if_small(split.withColumnRenamed("shard", "host"), _NODE_BYTES * n_nodes)
         meetings = meetings.union(visitors.join(hosts, ["mask", "bucket", "host"]).select(*meetings.columns))
 
