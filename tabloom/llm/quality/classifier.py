@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabloom.functions.keys import seeded_hash
 from tabloom.functions.numeric import threshold_label
 from tabloom.llm.quality.rules import RuleEnsemble, RuleSettings, fit_rules
 from tabloom.llm.quality.statistics import text_statistics
 from tabloom.operators.joins import broadcast_if_small
 from tabloom.sources.storage import scratch_tables
 
+# So many labels can still be broadcast, which spares the texts a shuffle.
+SAMPLE_LABELS = 1_000_000
+
 
 def _measured(rows: DataFrame, kept: Column | str) -> DataFrame:
     """One column of the rows, followed by the statistics of their ``text``."""
@@ -17,16 +21,25 @@ def _measured(rows: DataFrame, kept: Column | str) -> DataFrame:
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, *, label: str = "quality", settings: RuleSettings = RuleSettings()
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    label: str = "quality",
+    sample_labels: int = SAMPLE_LABELS,
+    settings: RuleSettings = RuleSettings(),
 ) -> RuleEnsemble:
-    """Fit a rule ensemble on all documents whose ``doc_id`` has a label of 0 or 1.
+    """Fit a rule ensemble on the documents whose ``doc_id`` has a label of 0 or 1.
+
+    Up to ``sample_labels`` labels are all used. Of more, about that many are drawn by a hash of the id.
 
     Null ids and other labels are ignored. A repeated label counts once, a repeated document each time, and a document
     with both labels for both. Without usable labels every document scores 0.5, and so is kept.
     """
     usable = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("label")).distinct()
     with scratch_tables(docs.sparkSession) as keep:
-        labelled = docs.select("doc_id", "text").join(broadcast_if_small(keep(usable)), "doc_id")
+        usable = keep(usable)
+        drawn = usable.where(F.pmod(seeded_hash(settings.seed, "doc_id"), F.lit(usable.count() or 1)) < sample_labels)
+        labelled = docs.select("doc_id", "text").join(broadcast_if_small(drawn), "doc_id")
         return fit_rules(_measured(labelled, "label"), settings)
 
 

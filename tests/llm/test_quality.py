@@ -55,6 +55,13 @@ def test_labels_that_teach_nothing_give_a_constant(table, labels, score):
     assert_rows(scores, [(score, 1)] * 3)
 
 
+def test_the_sample_of_labels_keeps_to_its_size(spark):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "'same' AS text", "1 AS quality")
+    # With only 1s to learn from, the odds are the number of examples plus one.
+    n_used = [math.exp(fit_quality(docs, docs, sample_labels=size).intercept) - 1 for size in (200, 2000)]
+    assert n_used == [pytest.approx(200, rel=0.25), pytest.approx(2000)]
+
+
 def test_held_out_documents_are_classified_well_in_one_pass(spark, small_tables, tmp_path):
     scores = jobs.quality_scores(spark, small_tables, output_dir=str(tmp_path))
     truth = {row["doc_id"]: row["quality"] for row in stored_rows(small_tables, "labels")}
