@@ -1,7 +1,8 @@
 """Each operator applied to a whole input table with its production settings, as a function of ``(spark, input_dir)``.
 
-The tables are Parquet: ``documents`` (doc_id, text), ``labels`` (doc_id, quality), ``embeddings`` (vec_id, embedding)
-and ``pages`` (page_id, url, html). Results carry digests in place of token ids and texts, so that they stay small.
+The tables are Parquet: ``documents`` (doc_id, text), ``labels`` (doc_id, quality), ``embeddings`` (vec_id, embedding),
+``pages`` (page_id, url, html) and ``preferences`` (pair_id, side, turn, role, text). Reports on documents carry digests
+in place of token ids and texts, so that they stay small.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tabloom.llm.licenses.scan import scan_licenses
 from tabloom.llm.packing.pieces import cut_pieces
 from tabloom.llm.packing.sequences import assemble, pack
+from tabloom.llm.preferences import format_preferences
 from tabloom.llm.quality.classifier import fit_quality, score_quality
 from tabloom.llm.quality.rules import RuleEnsemble
 from tabloom.llm.search.approximate import approximate_top_k
@@ -151,3 +153,25 @@ def secret_report(spark: SparkSession, input_dir: str) -> DataFrame:
         F.sha2(_listed(of_kinds(*SHAPES)), 256).alias("base_sha256"),
         _listed(F.col("findings")).alias("spans"),
     )
+
+
+def formatted_preferences(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Render every pair of a chosen and a rejected conversation as one prompt and two masked completions."""
+    return format_preferences(read_corpus(spark, input_dir, "preferences"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        exact_neighbours,
+        approximate_neighbours,
+        packed_documents,
+        url_verdicts,
+        token_round_trip,
+        near_duplicate_groups,
+        quality_scores,
+        document_licenses,
+        secret_report,
+        formatted_preferences,
+    )
+}
