@@ -7,6 +7,7 @@ stage; the operator that a stage calls says with what result.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabloom.cli import main
 from tabloom.llm.jobs import packing_plan, quality_model, read_corpus
 from tabloom.llm.quality.classifier import keep_good
 from tabloom.llm.secrets.scan import redact_secrets
@@ -29,9 +30,9 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return redact_secrets(docs)
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Tokenise the documents and place their pieces in sequences of 2,048 tokens, one row per piece."""
-    return packing_plan(docs)
+    return packing_plan(docs, output_dir=output_dir)
 
 
 STAGES = [
@@ -42,11 +43,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next."""
+def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Filter, deduplicate, redact and pack ``documents``, and return where each piece lies.
+
+    Each stage's result is written to the shared folder and read back for the next. With an ``output_dir``, the token
+    ids of the training sequences are written there as ``sequences``.
+    """
     docs = read_corpus(spark, sf_dir)
     *filters, (_, last) = STAGES
+    options = {"output_dir": output_dir} if output_dir else {}
     with scratch_tables(spark) as keep:
         for _, apply in filters:
             docs = keep(apply(spark, docs, sf_dir))
-        return stage(last(spark, docs, sf_dir))
+        return stage(last(spark, docs, sf_dir, **options))
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
