@@ -14,14 +14,15 @@ from typing import Literal, Self
 
 import numpy as np
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.concurrency import side_by_side
 from tabloom.features.base import Learner, Saved, SavedModel
 from tabloom.features.tree_inputs import TreeInputs, encode_for_training
 from tabloom.models import prediction_of
+from tabloom.models.forests import Forest, first_trees
 from tabloom.models.objectives import OBJECTIVES
 from tabloom.operators.columns import quoted
 from tabloom.operators.metrics import roc_auc
@@ -63,15 +64,18 @@ class BoostingSettings:
     trace_training: bool = False
     seed: int = SEED
 
-    def forest(self, n_grown: int) -> RandomForestRegressor:
-        """The MLlib estimator for the pass that follows so many trees."""
-        return RandomForestRegressor(
+    def fit_forest(self, examples: DataFrame, n_grown: int, *, features: str, leaves: str) -> Forest:
+        """Fit the pass that follows so many trees to ``label``. The forest adds only each row's ``leaves``."""
+        return Forest.fit(
+            examples,
+            featuresCol=features,
+            leafCol=leaves,
             predictionCol="",
             numTrees=min(self.trees_per_pass, self.max_trees - n_grown),
             maxDepth=self.num_leaves.bit_length() - 1,
             minInstancesPerNode=self.min_data_in_leaf,
             bootstrap=False,
-            subsamplingRate=self.bagging_fraction,
+            subsamplingRate=float(self.bagging_fraction),
             featureSubsetStrategy=str(float(self.feature_fraction)),
             maxBins=self.max_bins,
             seed=self.seed + n_grown,
@@ -124,7 +128,7 @@ class Growth:
     keeps_trees: bool = True
     start: float = 0.0
     margin: str = "0D"
-    forests: list[RandomForestRegressionModel] = field(default_factory=list)
+    forests: list[Forest] = field(default_factory=list)
     leaf_steps: list[list[float]] = field(default_factory=list)
     curves: dict[str, list[float | None]] = field(default_factory=dict)
 
@@ -141,14 +145,9 @@ class Growth:
         return best, min(best + settings.patience, settings.max_trees)
 
     def booster(self) -> Booster:
-        """The trees up to the best one. MLlib offers the constructor that joins them on the JVM side only."""
-        (best, last), jvm, first = self.best_and_last(), SparkSession.active()._jvm, self.forests[0]
-        package = jvm.org.apache.spark.ml.regression
-        kept = [tree for forest in self.forests for tree in forest._java_obj.trees()][:best]
-        trees = first._new_java_array(kept, package.DecisionTreeRegressionModel)
-        weights = first._new_java_array([1.0] * best, jvm.double)
-        joined = GBTRegressionModel(package.GBTRegressionModel(first.uid, trees, weights, first.numFeatures))
-        joined.setFeaturesCol("_features").setLeafCol("_leaves").setPredictionCol("")
+        """The trees up to the best one."""
+        best, last = self.best_and_last()
+        joined = first_trees(self.forests, best).setFeaturesCol("_features").setLeafCol("_leaves").setPredictionCol("")
         curves = {name: values[:last] for name, values in self.curves.items()}
         return Booster(self.settings.objective, self.start, joined, self.leaf_steps[:best], curves)
 
@@ -216,14 +215,14 @@ class TreeData:
     def _with_new_leaves(self, rows: DataFrame, growths: Sequence[Growth]) -> DataFrame:
         """Fit each growth's next forest. The rows get ``_marginN``, from before it, and ``_leavesN`` within it."""
         rows = rows.withColumns({f"_features_{label}": self.inputs.vector(label) for label in self.n_train})
+        training = rows.where(is_train())
 
-        def fit_forest(number: int) -> RandomForestRegressionModel:
-            growth, features = growths[number], f"_features_{growths[number].label}"
+        def fit_forest(number: int) -> Forest:
+            growth, features, leaves = growths[number], f"_features_{growths[number].label}", f"_new{number}"
             reached = [quoted(features), f"{quoted(growth.label)} AS label", f"{growth.margin} AS margin"]
-            direction = F.expr(OBJECTIVES[growth.settings.objective].direction)
-            learner = growth.settings.forest(len(growth.leaf_steps)).setFeaturesCol(features)
-            labelled = rows.where(is_train()).selectExpr(*reached).where("label IS NOT NULL")
-            return learner.fit(labelled.withColumn("label", direction)).setLeafCol(f"_new{number}")
+            direction = f"{OBJECTIVES[growth.settings.objective].direction} AS label"
+            examples = training.selectExpr(*reached).where("label IS NOT NULL").selectExpr(quoted(features), direction)
+            return growth.settings.fit_forest(examples, len(growth.leaf_steps), features=features, leaves=leaves)
 
         added = []
         for number, forest in side_by_side(fit_forest, range(len(growths)), MAX_FITS_AT_ONCE).items():
