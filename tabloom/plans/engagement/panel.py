@@ -101,6 +101,10 @@ def requests_for_day(records: DataFrame, as_of_date: datetime.date) -> DataFrame
     return requests.withColumns(dict.fromkeys(TARGETS, F.lit(0)))
 
 
+def _with_roster(rows: DataFrame, rosters: DataFrame) -> DataFrame:
+    return lookup(rows, first_per_key(rosters.drop("feed_date"), PLAYER_DAY, ROSTER_FEATURES), PLAYER_DAY)
+
+
 @dataclass(frozen=True)
 class FeatureSources:
     """The tables that features are looked up in. Every lookup checks that it keeps the row count."""
@@ -116,13 +120,23 @@ class FeatureSources:
         lags = output.table_once("lag_table", lambda: lagged_monthly_stats(spark, input_dir))
         return cls(read_recent_feed(spark, input_dir), read_players(spark, input_dir), lags)
 
-    def _enrich(self, rows: DataFrame, rosters: DataFrame) -> DataFrame:
-        rows = lookup(rows, first_per_key(rosters.drop("feed_date"), PLAYER_DAY, ROSTER_FEATURES), PLAYER_DAY)
+    def _enrich(self, rows: DataFrame) -> DataFrame:
         return lookup(lookup(rows, self.players, ["player_id"]), self.lags, PLAYER_MONTH)
 
     def training_set(self, records: DataFrame) -> DataFrame:
         """Ids, features and targets of engagement records. A roster counts whenever it was delivered."""
-        return PANEL_ROLES.select(self._enrich(records, unnest_rosters(self.feed)))
+        return PANEL_ROLES.select(self._enrich(_with_roster(records, unnest_rosters(self.feed))))
+
+    def training_values(self, records: DataFrame) -> DataFrame:
+        """The features of a few training rows, among which every value of the whole :meth:`training_set` occurs.
+
+        They give the same ranges and vocabularies, though not the same frequencies. One row is taken per player and
+        month, and one per weekday and roster state, before the wide tables are joined.
+        """
+        daily = ("day_of_week", *ROSTER_FEATURES)
+        days = _with_roster(records.select(*PLAYER_DAY, "yearmonth", "day_of_week"), unnest_rosters(self.feed))
+        groups = days.withColumn("row", F.struct("*")).groupingSets([PLAYER_MONTH, daily], *PLAYER_MONTH, *daily)
+        return self._enrich(groups.agg(F.min("row").alias("row")).select("row.*")).select(*PANEL_ROLES.features)
 
     def scoring_set(self, requests: DataFrame) -> DataFrame:
         """Ids and features of decoded requests. Only a roster delivered on the request's own day counts.
@@ -131,8 +145,8 @@ class FeatureSources:
         """
         day = date_number(F.col("as_of_date"))
         days = sorted(number for (number,) in requests.select(day).distinct().collect())
-        rosters = unnest_rosters(self.feed.where(F.col("feed_date").isin(days)))
-        return PANEL_ROLES.select(self._enrich(requests, rosters.where(F.col("feed_date") == day)), labelled=False)
+        rosters = unnest_rosters(self.feed.where(F.col("feed_date").isin(days))).where(F.col("feed_date") == day)
+        return PANEL_ROLES.select(self._enrich(_with_roster(requests, rosters)), labelled=False)
 
 
 def load_history(
