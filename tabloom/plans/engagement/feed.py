@@ -50,13 +50,16 @@ class FeedColumn:
         return record["playerId"].isNotNull() & iso_date(record[self.date_field]).isNotNull()
 
     def records(self, feed: DataFrame) -> DataFrame:
-        """The records that have a sound key, with ``feed_date``, ``player_id`` and ``record_date``."""
-        records = unnest_json(feed, self.name, self.record_type, keep=["feed_date"])
+        """The :meth:`keyed` records of all cells, each with its ``feed_date``."""
+        return self.keyed(unnest_json(feed, self.name, self.record_type, keep=["feed_date"]))
+
+    def keyed(self, records: DataFrame) -> DataFrame:
+        """The records that have a sound key, with that as ``player_id`` and ``record_date``."""
         key = {"player_id": F.col("playerId"), "record_date": F.col(self.date_field).try_cast("date")}
         return nan_to_null(records.where(self._has_key(records)).withColumns(key))
 
     def inspect(self, feed: DataFrame) -> DataFrame:
-        """One row per cell, with what :meth:`records` would skip in it."""
+        """One row per cell, with its parsed ``records`` and what :meth:`records` would skip in it."""
         return inspect_cells(feed, self.name, self.record_type, self._has_key, keep=["feed_date"])
 
     def may_hold(self, date: datetime.date) -> Column:
@@ -82,8 +85,18 @@ def read_recent_feed(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def unnest_engagement(feed: DataFrame) -> DataFrame:
     """Engagement records. Each is forecast on the day before its own date: its as-of date."""
+    return _engagement_columns(ENGAGEMENT.records(feed))
+
+
+def part_engagement(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From inspected cells, the records of :func:`unnest_engagement`, and all that it skips with the reason."""
+    records = _engagement_columns(ENGAGEMENT.keyed(cells.select(F.inline("records"))))
+    return records, rejected_content(cells, ["feed_date"])
+
+
+def _engagement_columns(records: DataFrame) -> DataFrame:
     date = F.col("record_date")
-    return ENGAGEMENT.records(feed).select(
+    return records.select(
         compose_key(date, F.col("player_id")).alias("date_player_id"),
         date.alias("engagement_date"),
         "player_id",
@@ -121,7 +134,7 @@ def roster_records(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _inspected_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     feed = spread(read_table(spark, input_dir, "daily_feed"))
-    return union_by_name(column.inspect(feed) for column in (ENGAGEMENT, ROSTERS))
+    return union_by_name(column.inspect(feed).drop("records") for column in (ENGAGEMENT, ROSTERS))
 
 
 @job

@@ -48,8 +48,8 @@ def inspect_cells(
 ) -> DataFrame:
     """One row per cell, saying what unnesting would make of it.
 
-    ``n_records`` is null for null and malformed cells, ``malformed_cell`` holds the text of a malformed one, and
-    ``bad_records`` lists, as JSON, the records for which ``has_key`` is false.
+    ``records`` and ``n_records`` are null for null and malformed cells, ``malformed_cell`` holds the text of a
+    malformed one, and ``bad_records`` lists, as JSON, the records for which ``has_key`` is false.
     """
     parsed, records = _parse(rows, column, record_type)
     bad_records = F.filter(records, lambda record: ~has_key(record))
@@ -58,6 +58,7 @@ def inspect_cells(
         F.lit(column).alias("column_name"),
         F.col(column).isNull().alias("is_null"),
         F.when(records.isNull(), F.col(column)).alias("malformed_cell"),
+        records.alias("records"),
         F.array_size(records).alias("n_records"),
         F.transform(bad_records, lambda record: F.to_json(record)).alias("bad_records"),
     )
