@@ -3,13 +3,15 @@
 import dataclasses
 import importlib
 import io
-from collections.abc import Mapping
+from abc import abstractmethod
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 import numpy as np
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabloom.concurrency import side_by_side
@@ -36,6 +38,29 @@ class Learner(Estimator):
         Estimator.__init__(self)
 
 
+class SummaryLearner(Learner):
+    """A learner that needs only aggregates over all rows, so that several can share one scan."""
+
+    @abstractmethod
+    def aggregates(self) -> list[Column]:
+        """What to compute over the training rows."""
+
+    @abstractmethod
+    def model_from(self, values: Sequence[Any]) -> Model:
+        """The model for these values of :meth:`aggregates`."""
+
+    def _fit(self, dataset: DataFrame) -> Model:
+        return self.model_from(dataset.agg(*self.aggregates()).first())
+
+
+def fit_independent(steps: Sequence[Estimator | Transformer], dataset: DataFrame) -> PipelineModel:
+    """Fit a pipeline in which no step reads another's output. Its summary learners share one scan."""
+    sharing = [step for step in steps if isinstance(step, SummaryLearner)]
+    found = dataset.agg(*[F.struct(*step.aggregates()) for step in sharing]).first() if sharing else ()
+    models = {step: step.model_from(values) for step, values in zip(sharing, found, strict=True)}
+    return Pipeline(stages=[models.get(step, step) for step in steps]).fit(dataset)
+
+
 class SavedModel(Model, Saved):
     """A model whose fitted state is held in dataclass fields."""
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.features.bag_of_words import BagOfWords
+from tabloom.features.base import fit_independent
 from tabloom.features.encode import CategoryEncoder, Indicators
 from tabloom.features.impute import Fill, MeanImputer, ModeImputer
 from tabloom.features.scale import MinMaxScaler, StandardScaler
@@ -98,7 +99,7 @@ def impute_age_and_cabin(spark: SparkSession, input_dir: str, output_dir: str |
 @job
 def scale_fare(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Standardise and min-max scale all fares by the training passengers' statistics, kept as ``fare_scaling``."""
-    fitted = Pipeline(stages=FARE_SCALINGS).fit(read_passengers(spark, input_dir))
+    fitted = fit_independent(FARE_SCALINGS, read_passengers(spark, input_dir))
     scaled = OutputFolder(spark, output_dir).model("fare_scaling", fitted).transform(_all_passengers(spark, input_dir))
     return scaled.select("dataset", ID, "fare_standard", "fare_minmax")
 
@@ -173,7 +174,7 @@ def passenger_feature_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build all passenger features in one table: fills, scalings, row features, encodings and group features."""
     passengers = read_passengers(spark, input_dir)
     encoder = CategoryEncoder(index=CODED_COLUMNS, count=CODED_COLUMNS, one_hot=ONE_HOT_COLUMNS, missing_last=True)
-    rows = add_row_features(Pipeline(stages=[*FILLS, *FARE_SCALINGS]).fit(passengers).transform(passengers))
+    rows = add_row_features(fit_independent([*FILLS, *FARE_SCALINGS], passengers).transform(passengers))
     rows = add_sex_group_features(encoder.fit(passengers).transform(rows))
     rows = join_group_stats(rows, stage(crosstab_rates(passengers, *SEX_AND_PORT)), SEX_AND_PORT)
     return _only_added(rows, passengers, LABEL)

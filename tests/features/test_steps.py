@@ -5,7 +5,7 @@ from pyspark.ml import Pipeline
 
 from tabloom.features import categories
 from tabloom.features.bag_of_words import BagOfWords
-from tabloom.features.base import SavedModel
+from tabloom.features.base import SavedModel, fit_independent
 from tabloom.features.encode import CategoryEncoder, category_count
 from tabloom.features.impute import Fill, MeanImputer, ModeImputer
 from tabloom.features.scale import MaxScaler, MinMaxScaler, StandardScaler
@@ -46,6 +46,21 @@ def test_numeric_steps_learn_from_training_rows_only(column, step, train, new, e
     assert values_of(step(IN_PLACE).fit(column("double", *train)).transform(column("double", *new))) == expected
 
 
+def test_independent_steps_share_one_scan_and_learn_what_they_learn_alone(spark, column):
+    def jobs_to_fit(steps):
+        scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+        before = scheduler.numTotalJobs()
+        fit_independent(steps, rows)
+        return scheduler.numTotalJobs() - before
+
+    rows = column("double", 1.0, None, 4.0, 4.0)
+    summaries = [MeanImputer({"mean": "x"}), StandardScaler({"standard": "x"}), MinMaxScaler({"unit": "x"})]
+    assert jobs_to_fit(summaries) == jobs_to_fit(summaries[:1]) > 0
+    steps = [Fill.constant({"zero": "x"}, 0.0), *summaries, ModeImputer({"mode": "x"})]
+    expected = Pipeline(stages=steps).fit(rows).transform(rows).collect()
+    assert_rows(fit_independent(steps, rows).transform(rows), expected)
+
+
 def test_a_saved_pipeline_fills_before_it_scales(table, output):
     steps = [Fill.constant(IN_PLACE, 0.0), MinMaxScaler(IN_PLACE), CategoryEncoder(index=["id"], reserved="unknown")]
     fitted = Pipeline(stages=steps).fit(table([(None, 2), (10.0, 10), (20.0, 2)], "x double, id int"))
