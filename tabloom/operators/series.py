@@ -137,6 +137,32 @@ class SlicedSeries:
         )
         return self._add(rows, {output: F.coalesce("_local", "_carry")})
 
+    def lag_and_backfill(self, column: str, lagged: str, filled: str) -> Self:
+        """Add the column's :meth:`lag` by one row and the :meth:`backfill` of that, in one shuffle and one sort."""
+        place = F.struct(*self.order_by)
+        entry = F.struct(place.alias("place"), F.col(column).alias("value"))
+        known = F.when(F.col(column).isNotNull(), entry)
+
+        def surroundings(backwards: WindowSpec, last: Column, first_known: Column, nearest: int) -> Column:
+            further_on = backwards.rowsBetween(Window.unboundedPreceding, -nearest)
+            return F.struct(
+                F.lead(last).over(backwards).alias("before"),
+                F.last(first_known, ignorenulls=True).over(further_on).alias("ahead"),
+                F.first(last).over(backwards).alias("end"),
+            )
+
+        in_slice = Window.partitionBy(_SLICE, *self.keys).orderBy(*map(F.desc, self.order_by))
+        of_slices = Window.partitionBy(*self.keys).orderBy(F.desc(_SLICE))
+        rows = self._with_carry(
+            surroundings(in_slice, entry, known, nearest=0),
+            F.struct(F.max_by(entry, place).alias("last"), F.min_by(entry, known.place).alias("first_known")),
+            surroundings(of_slices, F.col("_summary.last"), F.col("_summary.first_known"), nearest=1),
+        )
+        before, ahead = (F.coalesce(f"_local.{name}", f"_carry.{name}") for name in ("before", "ahead"))
+        # The value of a series' last row is no row's lag, so it fills no gap.
+        fill = F.when(ahead.place < F.coalesce("_carry.end", "_local.end").place, ahead.value)
+        return self._add(rows, {lagged: before.value, filled: F.coalesce(before.value, fill)})
+
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order_by)
 
@@ -157,7 +183,7 @@ class SlicedSeries:
         """Add ``_local``, a result within the slice, and ``_carry``, a window over each slice's ``_summary``."""
         rows = self.rows.withColumn("_local", local)
         if self.cuts is None:
-            return rows.withColumn("_carry", F.lit(None))
+            return rows.withColumn("_carry", F.lit(None).cast(rows.schema["_local"].dataType))
         group = [_SLICE, *self.keys]
         summaries = self._spanning_rows().groupBy(*group).agg(summary.alias("_summary"))
         # Only the series at the ends of each slice have a row, so MAX_SLICES bounds the broadcast.

@@ -33,7 +33,7 @@ def weather_daily_calendar(spark: SparkSession, input_dir: str) -> DataFrame:
 def weather_lag_backfill(spark: SparkSession, input_dir: str) -> DataFrame:
     """The previous reading's weather, as it is and with its gaps filled from the next known value."""
     series = SlicedSeries.of(_readings(spark, input_dir, "weather"), ORDER)
-    return series.lag({"weather_lag": "weather"}).backfill("weather_lag", "weather_lag_filled").to_frame()
+    return series.lag_and_backfill("weather", "weather_lag", "weather_lag_filled").to_frame()
 
 
 @job

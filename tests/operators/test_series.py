@@ -24,6 +24,11 @@ OPERATIONS = {
     "running_sum": (lambda series: series.running_sum(F.col("value"), "result"), lambda values: values.cumsum()),
     "total": (lambda series: series.total(F.col("value"), "result"), lambda values: values.map(lambda _: values.sum())),
     "backfill": (lambda series: series.backfill("value", "result"), lambda values: values.bfill()),
+    "fused_lag": (lambda series: series.lag_and_backfill("value", "result", "filled"), lambda values: values.shift(1)),
+    "fused_backfill": (
+        lambda series: series.lag_and_backfill("value", "lagged", "result"),
+        lambda values: values.shift(1).bfill(),
+    ),
 }
 
 

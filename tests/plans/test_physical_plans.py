@@ -14,7 +14,7 @@ from tabloom.plans.engagement.panel import panel_scoring_set, panel_training_set
 from tabloom.plans.scores.reports import top_scored_rows
 from tabloom.plans.series.purchases import purchase_lag_features
 from tabloom.plans.series.remarks import remark_dictionary_words
-from tabloom.plans.series.weather import weather_running_rain
+from tabloom.plans.series.weather import weather_lag_backfill, weather_running_rain
 from tests.support import final_plan
 
 
@@ -44,6 +44,12 @@ def test_a_series_without_a_key_is_windowed_by_slice(spark, tiny_tables):
     assert re.search(r"Window \[sum\(flag_rain#\d+\) windowspecdefinition\(_slice#\d+, observed_at", plan)
 
 
+def test_a_backfilled_lag_shuffles_the_readings_once(spark, tiny_tables):
+    plan = final_plan(weather_lag_backfill(spark, tiny_tables))
+    readings, summaries = plan.split("BroadcastExchange")
+    assert readings.count("Exchange") == readings.count("FileScan") == summaries.count("FileScan") == 1
+
+
 def test_the_top_rows_need_no_full_sort(spark, tiny_tables):
     plan = final_plan(top_scored_rows(spark, tiny_tables))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
