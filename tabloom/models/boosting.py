@@ -33,6 +33,8 @@ from tabloom.sources.storage import Checkpoint, scratch_tables
 # Every level of a forest is a Spark job, so tasks must be large enough to be worth scheduling.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 50_000, 1_000_000
 MAX_FITS_AT_ONCE = 4
+# Each forest scans whole rows. Among more boosters than this, one more write costs less than rereading all leaves.
+MAX_FITS_SHARING_LEAVES = 4
 # Without validation rows nothing can tell when to stop.
 UNWATCHED_TREES = 100
 # The role of the training rows as the finished model will see them, with categories encoded from all parts.
@@ -195,6 +197,9 @@ class TreeData:
         state = Checkpoint(self.rows)
         self._start(state.rows, growths)
         while growing := [growth for growth in growths if len(growth.leaf_steps) < growth.best_and_last()[1]]:
+            if len(growing) > MAX_FITS_SHARING_LEAVES:
+                previous, state = state, Checkpoint(self._without_leaves(state.rows, growing))
+                previous.release()
             previous, state = state, Checkpoint(self._with_new_leaves(state.rows, growing))
             previous.release()
             self._measure(state.rows, growing, self._take_steps(state.rows, growing))
@@ -212,6 +217,13 @@ class TreeData:
         for growth, start in zip(growths, map(_rounded, starts), strict=True):
             growth.start, growth.margin = start, f"{start!r}D"
 
+    def _without_leaves(self, rows: DataFrame, growths: Sequence[Growth]) -> DataFrame:
+        """Add up each growth's margin into one column, in place of the leaves that it is computed from."""
+        margins = [F.expr(f"{growth.margin} AS _margin{number}") for number, growth in enumerate(growths)]
+        for number, growth in enumerate(growths):
+            growth.margin = f"_margin{number}"
+        return rows.select(*self.rows.columns, *margins)
+
     def _with_new_leaves(self, rows: DataFrame, growths: Sequence[Growth]) -> DataFrame:
         """Fit each growth's next forest. The rows get ``_marginN``, from before it, and ``_leavesN`` within it."""
         rows = rows.withColumns({f"_features_{label}": self.inputs.vector(label) for label in self.n_train})

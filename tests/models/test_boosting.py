@@ -1,12 +1,14 @@
 """Boosted trees on small tables with a planted signal."""
 
 import random
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from tabloom.models import boosting
 from tabloom.models.boosting import UNWATCHED_TREES, BoostedTrees, BoostingSettings, Growth, TreeData
 from tabloom.models.tuning import Range, Trial, best_trial, draw_settings
 from tests.support import assert_rows, pairwise_auc
@@ -124,3 +126,15 @@ def test_trials_are_repeatable_distinct_and_in_range():
 def test_a_setting_that_the_learner_lacks_is_refused():
     with pytest.raises(ValueError, match="lambda_l1"):
         draw_settings(SHALLOW, {"lambda_l1": Range(0.01, 100, "log")}, 1)
+
+
+def test_dropping_the_leaves_between_passes_changes_no_booster(rows, monkeypatch):
+    data = TreeData.of(rows, FEATURES, ["y"], SHALLOW)
+
+    def steps(most_sharing):
+        monkeypatch.setattr(boosting, "MAX_FITS_SHARING_LEAVES", most_sharing)
+        growths = [Growth("y", replace(SHALLOW, max_trees=n_trees, seed=n_trees)) for n_trees in (2, 4, 6)]
+        data.grow(growths)
+        return [growth.leaf_steps for growth in growths]
+
+    assert steps(most_sharing=1) == steps(most_sharing=3)
