@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tabloom.operators import aggregate
+from tabloom.operators import aggregate, partitioning
 from tests.support import assert_rows, frame_rows
 
 
@@ -47,3 +47,16 @@ def test_an_unlisted_status_counts_only_in_the_denominator(table):
     )
     assert rollup.columns[-4:] == ["share_paid_off", "share_missing", "loan_count", "loan_nunique"]
     assert_rows(rollup, [(1, 2.0, math.sqrt(2), 1.0, 3.0, 0.25, 0.5, 4, 2)])
+
+
+def test_a_rollup_takes_more_tasks_for_more_rows_and_keeps_a_very_large_parent_whole(spark, monkeypatch):
+    monkeypatch.setattr(aggregate, "MAX_GROUP_ROWS", 100)
+    monkeypatch.setattr(partitioning, "MAX_TASK_ROWS", 200)
+    columns = "if(id < 2000, id div 2, -1) AS parent", "id % 50 AS loan", "7 AS days", "'Open' AS status"
+    children = spark.range(4000).selectExpr(*columns)
+    rollup = aggregate.child_rollup(
+        children, "parent", measures=["days"], category="status", values=["Open"], child_id="loan"
+    )
+    stats = 7.0, 0.0, 7.0, 7.0, 1.0, 0.0
+    assert_rows(rollup, [(-1, *stats, 2000, 50), *((parent, *stats, 2, 2) for parent in range(1000))])
+    assert rollup.select(F.spark_partition_id()).toPandas().value_counts().max() <= 100
