@@ -43,7 +43,7 @@ class Trial:
 def draw_settings(fixed: BoostingSettings, space: Mapping[str, Range], n_trials: int) -> list[BoostingSettings]:
     """Copies of the fixed settings with values drawn from the space, by the settings' own seed."""
     if unknown := sorted(set(space) - {field.name for field in fields(fixed)}):
-        raise ValueError(f"MLlib's boosted trees have no setting for {unknown}")
+        raise ValueError(f"The boosted trees have no setting for {unknown}")
     source = random.Random(fixed.seed)
     return [replace(fixed, **{name: values.draw(source) for name, values in space.items()}) for _ in range(n_trials)]
 

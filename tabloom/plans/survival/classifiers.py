@@ -58,7 +58,7 @@ TUNING_SPACE = {
     "feature_fraction": Range(0.5, 1.0),
     "bagging_fraction": Range(0.5, 1.0),
 }
-# Second-order boosters tune these too. MLlib's has no such settings, so the trial table leaves them null.
+# Second-order boosters tune these too. This one has no such settings, so the trial table leaves them null.
 UNSUPPORTED_SETTINGS = ("min_sum_hessian", "lambda_l1", "lambda_l2")
 
 NETWORK_SETTINGS = NetworkSettings("binary", hidden_units=(10, 10, 5), max_epochs=10_000)
