@@ -64,7 +64,8 @@ def test_rows_that_agree_in_bins_and_label_are_kept_once_with_their_number(rows)
     binned = BinnedRows(data.rows, ["y"], data.edges, 2)
     copies = binned.scan(lambda block, fit: block.copies.tolist(), [None], training=True).collect()
     binned.release()
-    assert len(copies) == 13 and sum(copies) == 2400
+    groups = rows.where("fold_role = 'train'").groupBy("a", "y").count().collect()
+    assert sorted(copies) == sorted(group["count"] for group in groups) and sum(copies) == 2400
 
 
 def test_auc_curves_are_exact_across_tasks_and_blocks(rows, monkeypatch):
