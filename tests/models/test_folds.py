@@ -1,11 +1,13 @@
 """Fitting, resuming and scoring per fold, with a learner simple enough to follow by hand."""
 
 from dataclasses import dataclass, field
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tabloom.features.base import Learner
+from tabloom.models import folds
 from tabloom.models.folds import fit_folds
 from tabloom.models.linear import LinearModel
 from tabloom.models.store import ModelStore
@@ -69,3 +71,16 @@ def test_the_auc_report_gives_each_part_its_own_spread(rows, output):
     overall = (2 / 3, (1 / 18) ** 0.5, 0.5, 0.5, 4 / 6)
     expected = [(0, 3, 2, 0.5, 1.0, *overall), (1, 3, 2, 1.0, 0.0, *overall), (2, 4, 1, 0.5, None, *overall)]
     assert_rows(models.auc_report(models.predict(rows), "y"), expected)
+
+
+def test_folds_that_each_keep_the_cluster_busy_are_fitted_in_turn(rows, output, monkeypatch):
+    monkeypatch.setattr(folds, "BUSY_ROWS_PER_CORE", 0.01)
+    fit, finished_before = AddFoldNumber._fit, []
+
+    def watched(learner, dataset):
+        finished_before.append(len(list(Path(output.root).glob("models/*/recipe.txt"))))
+        return fit(learner, dataset)
+
+    monkeypatch.setattr(AddFoldNumber, "_fit", watched)
+    fit_folds(AddFoldNumber(), rows, FOLDS, ModelStore(output))
+    assert finished_before == [0, 1, 2]
