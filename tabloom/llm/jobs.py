@@ -17,7 +17,7 @@ from tabloom.llm.quality.rules import RuleEnsemble
 from tabloom.llm.search.approximate import approximate_top_k
 from tabloom.llm.search.exact import exact_top_k
 from tabloom.llm.search.vectors import usable_vectors
-from tabloom.llm.secrets.scan import SHAPES, secrets_in
+from tabloom.llm.secrets.scan import KINDS, SHAPES, secrets_in
 from tabloom.llm.simhash.duplicates import near_duplicates
 from tabloom.llm.simhash.fingerprints import as_hex
 from tabloom.llm.tokens.bpe import STORED_ID, round_trip
@@ -137,11 +137,21 @@ def document_licenses(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _listed(findings: Column) -> Column:
-    return F.array_join(F.transform(findings, lambda found: F.concat_ws(":", found.kind, found.start, found.end)), ",")
+    """The whole matches, by start and then in the order of the kinds."""
+
+    def whole(found: Column) -> Column:
+        turn = F.array_position(F.lit(KINDS), found.kind).alias("turn")
+        return F.struct(found.match_start.alias("start"), turn, found.kind.alias("kind"), found.end.alias("end"))
+
+    spans = F.sort_array(F.transform(findings, whole))
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
 
 def secret_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count and locate the secrets of every document, as ``kind:start:end``, without repeating any of them."""
+    """Count and locate the secrets of every document, as ``kind:start:end``, without repeating any of them.
+
+    The span of an assignment is its whole match, from the name to the end of the value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda found: found.kind.isin(*kinds))
