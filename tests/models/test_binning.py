@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabloom.models import binning, boosting
+from tabloom.models import binning, blocks, boosting
 from tabloom.models.binning import BinnedRows
 from tabloom.models.blocks import BLOCK_ROWS, Block, Fit, histograms
 from tabloom.models.boosting import BoostedTrees, BoostingSettings, TreeData
@@ -55,6 +55,49 @@ def test_the_sums_of_a_full_block_in_one_bin_are_exact(sign, copies):
     assert sums[0, :, 0, 0].tolist() == [copies * BLOCK_ROWS, sign * copies * BLOCK_ROWS]
 
 
+def levels(block, objective, n_trees, depth, share):
+    """Grow a forest on one block, giving what was asked and summed at each level."""
+    forest, columns = Forest(n_trees, depth, 1, 0.8, [1]), range(len(block.bins))
+    while forest.wanted:
+        fit = Fit(0, "y", columns, objective, 0.0, share, [1], forest.trees, forest.wanted)
+        sums = [own for _, own in histograms(block, fit, n_bins=8)]
+        yield fit, sums
+        forest.split(np.concatenate(sums))
+
+
+@pytest.fixture
+def counted(monkeypatch):
+    """The number of values in every call of ``bincount``."""
+    sizes, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda places, *rest: sizes.append(len(places)) or bincount(places, *rest))
+    return sizes
+
+
+@pytest.mark.parametrize("min_shared_rows", [1, BLOCK_ROWS])
+@pytest.mark.parametrize("objective, share", [("absolute", 0.7), ("squared", 0.896), ("squared", 1.0), ("absolute", 0)])
+def test_each_tree_gets_the_sums_of_its_own_sample_and_leaves(objective, share, min_shared_rows, monkeypatch):
+    monkeypatch.setattr(blocks, "MIN_SHARED_ROWS", min_shared_rows)
+    random = np.random.default_rng(0)
+    bins, copies = random.integers(0, 8, (3, 3001), np.uint8), random.choice([1, 1, 1, 5], 3001)
+    label = np.where(random.random(3001) < 0.1, np.nan, random.integers(-9, 3, 3001) + bins[0])
+    direction, present = np.nan_to_num(np.sign(label) if objective == "absolute" else label), ~np.isnan(label)
+    for fit, sums in levels(Block("train", (0, 0), bins, copies, {"y": label}), objective, 12, 5, share):
+        for (number, wanted), found in zip(fit.wanted.items(), sums, strict=True):
+            own, repeated = np.random.default_rng([1, number + 1, 0, 0]), present & (copies > 1)
+            drawn = (present & (own.random(3001, np.float32) < share)).astype(int)
+            drawn[repeated] = own.binomial(copies[repeated], share)
+            weights = (leaves_of(bins, fit.trees[number]) == np.array(wanted)[:, None]) * drawn
+            parts = weights, [np.ones(3001), direction], bins[:, :, None] == np.arange(8)
+            assert np.array_equal(found, np.einsum("lr,kr,frb->lkfb", *parts, optimize=True))
+
+
+def test_the_trees_of_a_pass_sum_the_rows_that_they_share_once(counted):
+    bins = np.random.default_rng(0).integers(0, 8, (3, 50_001), np.uint8)
+    block = Block("train", (0, 0), bins, np.array([BLOCK_ROWS, *[1] * 50_000]), {"y": bins[0] - 3.5})
+    next(levels(block, "absolute", 10, 1, 0.9))
+    assert sum(counted) == bins.size + 10 * len(bins)
+
+
 def test_a_very_frequent_value_takes_one_bin_and_leaves_the_others_even():
     assert bin_edges(np.arange(91), np.array([1000, *[1] * 90]), 4) == [0.5, 30.5, 60.5]
 
