@@ -1,5 +1,6 @@
 """Fitting, resuming and scoring per fold, with a learner simple enough to follow by hand."""
 
+import time
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from tabloom.models.folds import fit_folds
 from tabloom.models.linear import LinearModel
 from tabloom.models.store import ModelStore
 from tabloom.operators.splits import choose_folds, is_valid, numbered_folds
+from tabloom.sources.storage import stage
 from tests.support import assert_rows
 
 FOLDS = numbered_folds(3)
@@ -84,3 +86,18 @@ def test_folds_that_each_keep_the_cluster_busy_are_fitted_in_turn(rows, output,
     monkeypatch.setattr(AddFoldNumber, "_fit", watched)
     fit_folds(AddFoldNumber(), rows, FOLDS, ModelStore(output))
     assert finished_before == [0, 1, 2]
+
+
+def test_the_shuffles_that_built_the_rows_are_freed_for_the_fits(spark, rows, output):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    before, stored = shuffle_files(), stage(rows.repartition(3))
+    spent = shuffle_files() - before
+    fit_folds(AddFoldNumber(), stored, FOLDS, ModelStore(output))
+    deadline = time.monotonic() + 10
+    while spent & shuffle_files() and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not spent & shuffle_files()
