@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabloom.models import boosting
+from tabloom.models.binning import BinnedRows
 from tabloom.models.boosting import UNWATCHED_TREES, BoostedTrees, BoostingSettings, Growth, TreeData
 from tabloom.models.tuning import Range, Trial, best_trial, draw_settings
 from tests.support import assert_rows, pairwise_auc
@@ -138,3 +140,18 @@ def test_dropping_the_leaves_between_passes_changes_no_booster(rows, monkeypatch
         return [growth.leaf_steps for growth in growths]
 
     assert steps(most_sharing=1) == steps(most_sharing=3)
+
+
+def test_the_code_of_a_scan_is_pickled_once_for_all_its_jobs(rows):
+    pickled = []
+
+    class CountRows:
+        def __reduce__(self):
+            pickled.append(self)
+            return partial, (lambda block, fit: [block.copies.sum()],)
+
+    data = TreeData.of(rows, ["size"], ["y"], SHALLOW)
+    binned, work = BinnedRows(data.rows, ["y"], data.edges, 1), CountRows()
+    counts = [binned.scan(work, [None], training=training).sum() for training in (True, False)]
+    binned.release()
+    assert counts == [2400, 600] and len(pickled) == 1
