@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabloom.models import binning, blocks, boosting
-from tabloom.models.binning import BinnedRows
+from tabloom.models.binning import BinnedRows, fit_edges
 from tabloom.models.blocks import BLOCK_ROWS, Block, Fit, histograms
 from tabloom.models.boosting import BoostedTrees, BoostingSettings, TreeData
 from tabloom.models.forests import Forest, bin_edges, leaves_of
@@ -126,3 +126,15 @@ def test_constant_features_predict_the_mean(rows):
     constant = rows.withColumns({"a": F.lit(1), "b": F.lit(None).cast("double"), "fold_role": F.lit("train")})
     scored = BoostedTrees(["a", "b"], ["y"], BoostingSettings("squared", max_trees=2)).fit(constant).transform(constant)
     assert scored.agg(F.avg("y") - F.max("y_pred")).first()[0] == pytest.approx(0, abs=1e-6)
+
+
+def test_only_the_rows_drawn_for_the_bin_edges_are_encoded(spark, monkeypatch):
+    monkeypatch.setattr(binning, "EDGE_SAMPLE_ROWS", 200)
+    n_encoded = []
+
+    def encode(drawn):
+        n_encoded.append(drawn.count())
+        return drawn.selectExpr("*", "array(float(id)) AS _features")
+
+    ((edge,),) = fit_edges(spark.range(5000).selectExpr("id", "xxhash64(id) AS _hash"), encode, 5000, 1, 2)
+    assert 150 < sum(n_encoded) < 250 and 2000 < edge < 3000
