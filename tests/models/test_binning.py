@@ -1,5 +1,6 @@
 """Boosting on binned blocks: its sums, splits and curves against plain computations."""
 
+import gc
 from dataclasses import replace
 
 import numpy as np
@@ -138,3 +139,11 @@ def test_only_the_rows_drawn_for_the_bin_edges_are_encoded(spark, monkeypatch):
 
     ((edge,),) = fit_edges(spark.range(5000).selectExpr("id", "xxhash64(id) AS _hash"), encode, 5000, 1, 2)
     assert 150 < sum(n_encoded) < 250 and 2000 < edge < 3000
+
+
+def test_a_scan_leaves_its_worker_few_objects_to_collect_garbage_among(rows):
+    data = TreeData.of(rows, ["a"], ["y"], BoostingSettings("binary"))
+    binned = BinnedRows(data.rows, ["y"], data.edges, 2)
+    n_tracked = binned.scan(lambda block, fit: [len(gc.get_objects(generation=2))], [None], training=True).collect()
+    binned.release()
+    assert max(n_tracked) <= 50_000
