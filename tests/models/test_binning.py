@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabloom.models import binning, blocks, boosting
 from tabloom.models.binning import BinnedRows, fit_edges
-from tabloom.models.blocks import BLOCK_ROWS, Block, Fit, histograms
+from tabloom.models.blocks import BLOCK_ROWS, Block, Fit, histograms, narrow_totals
 from tabloom.models.boosting import BoostedTrees, BoostingSettings, TreeData
 from tabloom.models.forests import Forest, bin_edges, leaves_of
 from tests.support import pairwise_auc
@@ -147,3 +147,18 @@ def test_a_scan_leaves_its_worker_few_objects_to_collect_garbage_among(rows):
     n_tracked = binned.scan(lambda block, fit: [len(gc.get_objects(generation=2))], [None], training=True).collect()
     binned.release()
     assert max(n_tracked) <= 50_000
+
+
+def test_counts_travel_in_single_precision_and_every_total_stays_exact(rows):
+    sums = {"counts": [3.0, -7.0], "large": [2.0**24 + 1], "fraction": [0.1], "huge": [1e300]}
+    sent = dict(narrow_totals((key, np.array(values)) for key, values in sums.items()))
+    assert {key: total.tolist() for key, total in sent.items()} == sums and sent["counts"].nbytes == 8
+
+    def work(block, fit):
+        yield "rows", np.array([2.0**24 if block.place[0] else 1.0])
+
+    data = TreeData.of(rows, ["a", "b"], ["y"], BoostingSettings("binary"))
+    binned = BinnedRows(data.rows, ["y"], data.edges, 2)
+    totals = [binned.totals(work, [replace(WHOLE, trees=[[]] * n_trees)], training=True) for n_trees in (1, 1000)]
+    binned.release()
+    assert [own["rows"].tolist() for own in totals] == [[2**24 + 1]] * 2
