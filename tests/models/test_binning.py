@@ -1,6 +1,7 @@
 """Boosting on binned blocks: its sums, splits and curves against plain computations."""
 
 import gc
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -11,7 +12,7 @@ from tabloom.models import binning, blocks, boosting
 from tabloom.models.binning import BinnedRows, fit_edges
 from tabloom.models.blocks import BLOCK_ROWS, Block, Fit, histograms, narrow_totals
 from tabloom.models.boosting import BoostedTrees, BoostingSettings, TreeData
-from tabloom.models.forests import Forest, bin_edges, leaves_of
+from tabloom.models.forests import Forest, best_splits, bin_edges, leaves_of
 from tests.support import pairwise_auc
 
 WHOLE = Fit(0, "y", [0, 1, 2], "squared", start=0.0, bagging_fraction=1.0, seed=[1], trees=[[]], wanted={0: [0]})
@@ -162,3 +163,14 @@ def test_counts_travel_in_single_precision_and_every_total_stays_exact(rows):
     totals = [binned.totals(work, [replace(WHOLE, trees=[[]] * n_trees)], training=True) for n_trees in (1, 1000)]
     binned.release()
     assert [own["rows"].tolist() for own in totals] == [[2**24 + 1]] * 2
+
+
+def test_the_search_for_splits_takes_less_memory_than_its_histograms_and_treats_each_leaf_alone():
+    random = np.random.default_rng(0)
+    sums, allowed = random.integers(0, 9, (640, 2, 33, 32)).astype(float), random.random((640, 33)) < 0.8
+    tracemalloc.start()
+    found = best_splits(sums, allowed, 5)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < sums.nbytes and allowed[np.arange(640), found[1]].all()
+    assert np.array_equal(found, np.hstack([best_splits(sums[[leaf]], allowed[[leaf]], 5) for leaf in range(640)]))
