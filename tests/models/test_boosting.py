@@ -155,3 +155,27 @@ def test_the_code_of_a_scan_is_pickled_once_for_all_its_jobs(rows):
     counts = [binned.scan(work, [None], training=training).sum() for training in (True, False)]
     binned.release()
     assert counts == [2400, 600] and len(pickled) == 1
+
+
+@pytest.mark.parametrize("objective", ["binary", "absolute"])
+def test_boosters_on_few_distinct_rows_take_no_job_per_level_and_come_out_the_same(rows, objective, monkeypatch):
+    settings = replace(SHALLOW, objective=objective)
+    data = TreeData.of(rows.withColumn("high", F.expr("int(y > 15)")), ["id", "size"], ["high"], settings)
+
+    def grown():
+        growths = [Growth("high", replace(settings, max_trees=n_trees, seed=n_trees)) for n_trees in (2, 3, 4)]
+        data.grow(growths)
+        return [vars(growth) for growth in growths]
+
+    def by_shared_scans(binned, work, n_tasks):
+        work.func.__self__.grow(binned, *work.args, boosting._means)
+        return {}
+
+    with monkeypatch.context() as without_scans:
+        without_scans.delattr(BinnedRows, "scan")
+        in_tasks = grown()
+    monkeypatch.setattr(BinnedRows, "in_own_tasks", by_shared_scans)
+    for most_sharing in (2, 3):
+        monkeypatch.setattr(boosting, "MAX_FITS_SHARING_LEAVES", most_sharing)
+        assert grown() == in_tasks
+    assert [len(growth["trees"]) for growth in in_tasks] == [2, 3, 4]
