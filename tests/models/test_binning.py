@@ -12,7 +12,7 @@ from tabloom.models import binning, blocks, boosting
 from tabloom.models.binning import BinnedRows, fit_edges
 from tabloom.models.blocks import BLOCK_ROWS, Block, Fit, histograms, narrow_totals
 from tabloom.models.boosting import BoostedTrees, BoostingSettings, TreeData
-from tabloom.models.forests import Forest, best_splits, bin_edges, leaves_of
+from tabloom.models.forests import Forest, best_splits, bin_edges, leaves_of, to_bins
 from tests.support import pairwise_auc
 
 WHOLE = Fit(0, "y", [0, 1, 2], "squared", start=0.0, bagging_fraction=1.0, seed=[1], trees=[[]], wanted={0: [0]})
@@ -174,3 +174,11 @@ def test_the_search_for_splits_takes_less_memory_than_its_histograms_and_treats_
     tracemalloc.stop()
     assert peak < sums.nbytes and allowed[np.arange(640), found[1]].all()
     assert np.array_equal(found, np.hstack([best_splits(sums[[leaf]], allowed[[leaf]], 5) for leaf in range(640)]))
+
+
+def test_values_get_the_bins_of_a_binary_search_which_only_many_edges_need(monkeypatch):
+    edges = [[], [0.1], [-1.0, 0.0, 0.1, 2.0], np.arange(300.0).tolist()]
+    column = np.array([-3e38, -1, -0.0, 0.1, 2, 2.5, 299, 3e38, np.nan], np.float32)
+    expected, searched, search = [np.searchsorted(own, column) for own in edges], [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda own, values: searched.append(len(own)) or search(own, values))
+    assert np.array_equal(to_bins(np.column_stack([column] * 4), edges), expected) and searched == [300]
