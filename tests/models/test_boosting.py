@@ -13,7 +13,7 @@ from tabloom.models import boosting
 from tabloom.models.binning import BinnedRows
 from tabloom.models.boosting import UNWATCHED_TREES, BoostedTrees, BoostingSettings, Growth, TreeData
 from tabloom.models.tuning import Range, Trial, best_trial, draw_settings
-from tests.support import assert_rows, pairwise_auc
+from tests.support import assert_rows, final_plan, pairwise_auc
 
 SHALLOW = BoostingSettings("absolute", learning_rate=0.3, num_leaves=4, max_trees=4, trees_per_pass=2)
 FEATURES = ["city", "size", "constant"]
@@ -179,3 +179,12 @@ def test_boosters_on_few_distinct_rows_take_no_job_per_level_and_come_out_the_sa
         monkeypatch.setattr(boosting, "MAX_FITS_SHARING_LEAVES", most_sharing)
         assert grown() == in_tasks
     assert [len(growth["trees"]) for growth in in_tasks] == [2, 3, 4]
+
+
+def test_scoring_clamps_whole_batches_as_the_encoding_clamps_each_value(table, model):
+    sizes = [None, float("nan"), float("inf"), -float("inf"), 1e300, -1e300, 1.5, 1.5 + 1e-12, 2.0]
+    new = table([("city 1", size, 1) for size in sizes], "city string, size double, constant int")
+    assert "lambdafunction" not in final_plan(model.transform(new))
+    of_encoded = model.boosters["y"].score(model.inputs.array("y"))
+    scores, expected = zip(*model.inputs.transform(model.transform(new)).select("y_pred", of_encoded).collect())
+    assert scores == expected and len(set(scores)) > 1
