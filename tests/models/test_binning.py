@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabloom.models import binning, blocks, boosting
 from tabloom.models.binning import BinnedRows, fit_edges
 from tabloom.models.blocks import BLOCK_ROWS, Block, Fit, histograms, narrow_totals
-from tabloom.models.boosting import BoostedTrees, BoostingSettings, TreeData
+from tabloom.models.boosting import BoostedTrees, BoostingSettings, Growth, TreeData
 from tabloom.models.forests import Forest, best_splits, bin_edges, leaves_of, to_bins
 from tests.support import pairwise_auc
 
@@ -182,3 +182,42 @@ def test_values_get_the_bins_of_a_binary_search_which_only_many_edges_need(monke
     expected, searched, search = [np.searchsorted(own, column) for own in edges], [], np.searchsorted
     monkeypatch.setattr(np, "searchsorted", lambda own, values: searched.append(len(own)) or search(own, values))
     assert np.array_equal(to_bins(np.column_stack([column] * 4), edges), expected) and searched == [300]
+
+
+def test_a_pass_takes_a_job_per_level_and_one_for_its_leaves_and_leaves_nothing_cached(spark, rows, monkeypatch):
+    settings = BoostingSettings("squared", num_leaves=4, max_trees=19, trees_per_pass=2, trace_training=True)
+    data, context = replace(TreeData.of(rows, ["a", "b"], ["y"], settings), n_tasks=2), spark.sparkContext
+    grow, n_jobs, cached = boosting.Grower.grow, [], set(context._jsc.getPersistentRDDs())
+
+    def counting_jobs(*arguments):
+        before = max(context.statusTracker().getJobIdsForGroup())
+        grow(*arguments)
+        n_jobs.append(max(context.statusTracker().getJobIdsForGroup()) - before)
+        assert len(set(context._jsc.getPersistentRDDs()) - cached) == 1
+
+    def measuring_apart(grower, binned, growths, *_):
+        grow(grower, binned, growths, boosting._means)
+
+    growths = [Growth("y", settings), Growth("y", settings)]
+    for growth, way in zip(growths, [counting_jobs, measuring_apart]):
+        monkeypatch.setattr(boosting.Grower, "grow", way)
+        data.grow([growth])
+    assert vars(growths[0]) == vars(growths[1]) and len(growths[0].trees) == 19
+    assert n_jobs[0] < 35 and set(context._jsc.getPersistentRDDs()) <= cached
+
+
+def test_lost_blocks_get_their_margins_back_from_the_last_checkpoint(spark, rows):
+    def margins(block, fit):
+        yield "margins", np.array([block.copies @ block.margins[0]])
+
+    data = TreeData.of(rows, ["a"], ["y"], BoostingSettings("binary"))
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    binned, fit = BinnedRows(data.rows, ["y"], data.edges, 2), replace(WHOLE, columns=[0], steps=[[1.0]])
+    for n_passes in range(1, 11):
+        binned.advance([fit])
+        assert binned.totals(margins, [fit], training=True)["margins"] == 2400 * n_passes
+    for number, lost in dict(spark.sparkContext._jsc.getPersistentRDDs()).items():
+        if number not in cached:
+            lost.unpersist(True)
+    assert binned.totals(margins, [fit], training=True)["margins"] == 24_000
+    binned.release()
