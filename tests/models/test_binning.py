@@ -1,11 +1,16 @@
 """Boosting on binned blocks: its sums, splits and curves against plain computations."""
 
 import gc
+import platform
+import subprocess
+import sys
 import tracemalloc
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tabloom.models import binning, blocks, boosting
@@ -221,3 +226,23 @@ def test_lost_blocks_get_their_margins_back_from_the_last_checkpoint(spark, rows
             lost.unpersist(True)
     assert binned.totals(margins, [fit], training=True)["margins"] == 24_000
     binned.release()
+
+
+def test_a_new_worker_maps_the_memory_for_its_scans_only_once(rows):
+    data = TreeData.of(rows, ["a"], ["y"], BoostingSettings("binary"))
+    binned, fit = BinnedRows(data.rows, ["y"], data.edges, 1), replace(WHOLE, columns=range(60))
+    task = binned.scan(partial(histograms, n_bins=32), [fit], training=True).func
+    binned.release()
+    bins = np.random.default_rng(0).integers(0, 32, (60, BLOCK_ROWS), np.uint8)
+    packed = Block("train", (0, 0), bins, np.ones(BLOCK_ROWS, np.uint8), {"y": bins[0] / 32}).packed()
+
+    def pages_mapped():
+        import resource
+
+        before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+        list(task(0, [cloudpickle.loads(cloudpickle.dumps(packed))]))
+        return resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before
+
+    worker = "import pickle, sys; scan = pickle.load(sys.stdin.buffer); print(sum([scan() for _ in range(12)][4:]))"
+    n_pages = int(subprocess.check_output([sys.executable, "-c", worker], input=cloudpickle.dumps(pages_mapped)))
+    assert n_pages < 1000 or platform.libc_ver()[0] != "glibc"
