@@ -9,10 +9,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from tabloom.features import categories
 from tabloom.models import boosting
 from tabloom.models.binning import BinnedRows
 from tabloom.models.boosting import UNWATCHED_TREES, BoostedTrees, BoostingSettings, Growth, TreeData
+from tabloom.models.folds import FoldModels
 from tabloom.models.tuning import Range, Trial, best_trial, draw_settings
+from tabloom.operators.splits import numbered_folds
 from tests.support import assert_rows, final_plan, pairwise_auc
 
 SHALLOW = BoostingSettings("absolute", learning_rate=0.3, num_leaves=4, max_trees=4, trees_per_pass=2)
@@ -188,3 +191,15 @@ def test_scoring_clamps_whole_batches_as_the_encoding_clamps_each_value(table, m
     of_encoded = model.boosters["y"].score(model.inputs.array("y"))
     scores, expected = zip(*model.inputs.transform(model.transform(new)).select("y_pred", of_encoded).collect())
     assert scores == expected and len(set(scores)) > 1
+
+
+def test_fold_models_with_joined_categories_score_in_one_python_step_as_each_does_alone(rows, monkeypatch):
+    monkeypatch.setattr(categories, "INLINE_BYTES", 0)
+    learner = BoostedTrees(FEATURES, ["y", "never"], SHALLOW)
+    models = {number: learner.fit(rows.where(F.col("id") % 7 != number)) for number in range(2)}
+    predicted = FoldModels(numbered_folds(2), models).predict(rows)
+    assert predicted.columns == [*rows.columns, "y_0", "never_0", "y_1", "never_1", "y_pred", "never_pred"]
+    for number, model in models.items():
+        alone = model.transform(rows).select("id", "y_pred", "never_pred").collect()
+        assert sorted(predicted.select("id", f"y_{number}", f"never_{number}").collect()) == sorted(alone)
+    assert final_plan(predicted).count("ArrowEvalPython") == 1
